@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.sources import csvfiles
+
 CORRUPT = "_corrupt_record"
 # Top-level fields read from each event object (all as raw text first).
 FEED_FIELDS = ("event_uid", "eventtime", "visitor", "event_name", "page_url", "value", "consent", "device")
@@ -84,37 +86,36 @@ def feed_files(lines: DataFrame) -> DataFrame:
 def stage_csv(events: DataFrame, stage_dir: str, name_col: str = "staged_name") -> None:
     """Write events as headed CSV, one dataset per feed file under its staged name.
 
-    Each feed file's rows go to one task (a landed file is bounded by its producer's batch), so
-    every staged name holds one CSV part. NULL is written as an unquoted empty field and empty
-    text as a quoted empty field, so the two stay apart; embedded line breaks are quoted.
+    Each feed file's rows go to one task (a landed file is bounded by its producer's batch),
+    so every staged name holds one CSV part. Columns that are NULL in every row of a file are
+    still written (as NULL), which loads back the same as an absent column.
     """
     (
-        events.repartition(name_col)
+        csvfiles.escape_text(events)
+        .repartition(name_col)
         .write.mode("errorifexists")
         .partitionBy(name_col)
-        .option("header", True)
-        .option("escape", '"')
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .options(**csvfiles.options())
         .csv(stage_dir)
     )
 
 
-def load_csv(spark, stage_dir: str, target_schema: T.StructType, name_col: str = "staged_name") -> DataFrame:
+def load_csv(spark, stage_dir: str, target_schema: T.StructType) -> DataFrame:
     """Read staged CSVs by header name into ``target_schema``; absent columns become NULL."""
     raw = (
-        spark.read.option("header", True)
+        spark.read.options(**csvfiles.options())
         .option("multiLine", True)
-        .option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
         .csv(stage_dir)
     )
+    raw = csvfiles.unescape_text(raw)
     cols = []
     for f in target_schema.fields:
         if f.name in raw.columns:
             c = F.col(f.name)
             if isinstance(f.dataType, T.TimestampType):
-                c = F.to_timestamp(c, "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+                c = F.to_timestamp(c, csvfiles.TIMESTAMP_FORMAT)
             elif not isinstance(f.dataType, T.StringType):
                 c = c.cast(f.dataType)
             cols.append(c.alias(f.name))

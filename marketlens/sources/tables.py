@@ -52,13 +52,20 @@ def read_published(spark: SparkSession, table_path: str, schema=None) -> DataFra
     return reader.parquet(path)
 
 
-def publish(df: DataFrame, table_path: str) -> str:
-    """Replace a table's contents with ``df``, all or nothing; returns the new version path."""
+def publish(df: DataFrame, table_path: str, write=None) -> str:
+    """Replace a table's contents with ``df``, all or nothing; returns the new version path.
+
+    ``write(writer, path)`` writes a version in another format (default Parquet).
+    """
     spark = df.sparkSession
     table_path = table_path.rstrip("/")
     version = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
     staging = f"{table_path}/_staging/{version}"
-    df.write.mode("errorifexists").parquet(staging)
+    writer = df.write.mode("errorifexists")
+    if write is None:
+        writer.parquet(staging)
+    else:
+        write(writer, staging)
     fs, _ = _fs(spark, table_path)
     jvm = spark.sparkContext._jvm
     final = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{version}")
