@@ -20,18 +20,21 @@ from marketlens.functions.columns import month_start, pattern_key
 MONEY_SUM = "decimal(28,2)"
 
 
-def successful_orders(orders: DataFrame) -> DataFrame:
-    """One row per order with status exactly 'received'.
-
-    Repeated deliveries of an order collapse: the largest non-null user id (orders without one
-    are dropped), the earliest Pacific order time and the largest non-null amount.
-    """
-    ok = orders.where(F.col("status") == "received")
-    one = ok.groupBy("order_id").agg(
+def collapse_orders(orders: DataFrame) -> DataFrame:
+    """One row per order id: the largest non-null user id, the earliest Pacific order time and
+    the largest non-null amount. The rules are order-independent, so collapsing already
+    collapsed rows together with new copies gives the same result as collapsing everything."""
+    return orders.groupBy("order_id").agg(
         F.max("user_id").alias("user_id"),
         F.min("ordered_at_pt").alias("ordered_at_pt"),
         F.max("amount").alias("amount"),
     )
+
+
+def successful_orders(orders: DataFrame) -> DataFrame:
+    """One row per order with status exactly 'received' (repeats collapsed as in
+    ``collapse_orders``); orders without a user id are dropped."""
+    one = collapse_orders(orders.where(F.col("status") == "received"))
     return one.where(F.col("user_id").isNotNull()).select("order_id", "user_id", "ordered_at_pt", "amount")
 
 

@@ -16,50 +16,51 @@ from marketlens.sources.tables import append, read_table
 TOKEN = "test-token"
 
 
-def _snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def load_snapshots(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The landed current and last-delivered profile snapshots."""
     utc_session(spark)
     return read_table(spark, tables_dir, "profiles_current"), read_table(spark, tables_dir, "profiles_previous")
 
 
 def profile_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MD5 fingerprint of each current profile's property values."""
-    current, _ = _snapshots(spark, tables_dir)
+    current, _ = load_snapshots(spark, tables_dir)
     return pf.fingerprints(current)
 
 
 def detect_profile_changes(spark: SparkSession, tables_dir: str, update_all: bool = False) -> DataFrame:
     """Current profiles that are new or changed since the last delivered snapshot."""
-    current, previous = _snapshots(spark, tables_dir)
+    current, previous = load_snapshots(spark, tables_dir)
     return pf.detect_changes(current, previous, update_all)
 
 
 def normalize_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current profiles with whole-cell 't'/'f' text flags as 'true'/'false'."""
-    current, _ = _snapshots(spark, tables_dir)
+    current, _ = load_snapshots(spark, tables_dir)
     return normalize_flag_columns(current)
 
 
 def profile_update_payloads(spark: SparkSession, tables_dir: str, token: str = TOKEN) -> DataFrame:
     """One profile-update envelope per changed user."""
-    current, previous = _snapshots(spark, tables_dir)
+    current, previous = load_snapshots(spark, tables_dir)
     return pf.payloads(pf.detect_changes(current, previous), token)
 
 
 def batch_profile_payloads(spark: SparkSession, tables_dir: str, token: str = TOKEN) -> DataFrame:
     """Changed users' envelopes cut into request bodies of at most 2,000 profiles."""
-    current, previous = _snapshots(spark, tables_dir)
+    current, previous = load_snapshots(spark, tables_dir)
     return pf.batch_payloads(pf.payloads(pf.detect_changes(current, previous), token))
 
 
 def advance_profile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The next last-delivered snapshot: changed users replaced by their current rows."""
-    current, previous = _snapshots(spark, tables_dir)
+    current, previous = load_snapshots(spark, tables_dir)
     return pf.advance_snapshot(previous, pf.detect_changes(current, previous))
 
 
 def write_profile_snapshot(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Export the current snapshot as pipe-delimited gzip CSV and read the export back."""
-    current, _ = _snapshots(spark, tables_dir)
+    current, _ = load_snapshots(spark, tables_dir)
     path = path or fresh_dir(spark, "profile-snapshot")
     write_snapshot(current, path)
     return read_snapshot(spark, path, current.schema)
@@ -106,7 +107,7 @@ def sync_profiles(
 ) -> DataFrame:
     """Sync the current profiles against the last export at ``snapshot_path`` (the landed
     ``profiles_previous`` table before the first export); returns the user_id/payload rows."""
-    current, landed_previous = _snapshots(spark, tables_dir)
+    current, landed_previous = load_snapshots(spark, tables_dir)
     previous = read_snapshot(spark, snapshot_path, current.schema)
     rows, _ = sync(current, previous if previous is not None else landed_previous, send, snapshot_path, receipts_path, token, dry_run)
     return rows

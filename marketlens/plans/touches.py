@@ -10,7 +10,7 @@ from marketlens.functions.columns import query_param
 UTM_REPORT_ORDER = ("source", "medium", "campaign", "content", "term")
 from marketlens.operators import touches as tc
 from marketlens.session import utc_session
-from marketlens.sources.tables import publish, read_table
+from marketlens.sources.tables import publish, read_published, read_table, upsert_by_key
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,3 +63,26 @@ def approx_people_by_source_day(spark: SparkSession, tables_dir: str) -> DataFra
     """Approximate daily distinct people per UTM source."""
     hits, stitching = _hits(spark, tables_dir)
     return tc.approx_people_by_source_day(tc.utm_touches(hits, stitching))
+
+
+def utm_touches_incremental(
+    spark: SparkSession, tables_dir: str, target_path: str, with_context: bool = False
+) -> DataFrame:
+    """Rebuild touches newer than the published touches table's latest time minus one day,
+    upsert them by event id and publish the table again; returns the published rows."""
+    hits, stitching = _hits(spark, tables_dir)
+    target = read_published(spark, target_path)
+    if target is None:
+        target = tc.utm_touches(hits, stitching).limit(0)
+    version = publish(tc.incremental_touches(hits, stitching, target, with_context=with_context), target_path)
+    return spark.read.parquet(version)
+
+
+def upsert_hits(spark: SparkSession, updates: DataFrame, target_path: str) -> DataFrame:
+    """Merge late and re-delivered hits into the published hits table by event id and publish
+    it again; returns the published rows."""
+    utc_session(spark)
+    target = read_published(spark, target_path)
+    merged = updates if target is None else upsert_by_key(target, updates, ["event_id"])
+    version = publish(merged, target_path)
+    return spark.read.parquet(version)
