@@ -13,9 +13,8 @@ differs from a parameter by a whole number, so it is a rising factorial
     DERT  = w(1)/(1+r) * sum[j >= 0] (d+N+1)_j / (g+d+N+1)_j * (1+r)^(-j)
 
 The sums run as ``aggregate`` over short integer sequences (at most n, h or the series length
-terms), evaluated once per distinct purchase pattern, never per customer. Terms of L are added
-in log space with a running log-sum-exp, so parameters far from 1 neither overflow nor
-underflow.
+terms), evaluated once per distinct purchase pattern, never per customer. L is accumulated
+relative to its first term S(tx), so parameters far from 1 neither overflow nor underflow.
 """
 
 from __future__ import annotations
@@ -46,46 +45,37 @@ def _upto(count: Column) -> Column:
 
 
 def log_likelihood(x, tx, n, a, b, g, d) -> Column:
-    """Struct ``(log_s_n, log_likelihood)``: ln S(n) and ln L of a pattern (x, tx, n)."""
+    """Struct ``(log_s_n, log_likelihood)``: ln S(n) and ln L of a pattern (x, tx, n).
+
+    L = S(tx) * [sum over j = tx..n-1 of r(j) g / (g+d+j) + r(n)] with r(j) = S(j) / S(tx).
+    ln S(tx) is one sum of logs; r follows from the step ratio
+    S(j+1)/S(j) = (b+j-x)/(a+b+j) * (d+j)/(g+d+j), which is below 1, so the bracket is a
+    product-and-add loop that can neither overflow nor lose its leading terms.
+    """
     x, tx, n = _i(x), _i(tx), _i(n)
     a, b, g, d = _c(a), _c(b), _c(g), _c(d)
-    zero = F.lit(0.0)
-    init = F.struct(
-        zero.alias("la"), zero.alias("lb"), zero.alias("lab"), zero.alias("ld"), zero.alias("lgd"),
-        zero.alias("m"), zero.alias("s"),
-    )
 
-    def log_s(acc):
-        return acc["la"] + acc["lb"] - acc["lab"] + acc["ld"] - acc["lgd"]
+    def head(acc, i):
+        buy = F.when(i < x, F.ln(a + i)).otherwise(F.ln(b + i - x))
+        return acc + buy - F.ln(a + b + i) + F.ln(d + i) - F.ln(g + d + i)
 
-    def step(acc, j):
-        term = log_s(acc) + F.ln(g) - F.ln(g + d + j)
-        use = j >= tx
-        empty = acc["s"] == 0
-        m = F.when(~use, acc["m"]).when(empty, term).otherwise(F.greatest(acc["m"], term))
-        s = (
-            F.when(~use, acc["s"])
-            .when(empty, F.lit(1.0))
-            .otherwise(acc["s"] * F.exp(acc["m"] - m) + F.exp(term - m))
-        )
+    log_s_tx = F.aggregate(_upto(tx), F.lit(0.0), head)
+
+    def tail(acc, k):
+        j = k + tx
+        ratio = (b + j - x) / (a + b + j) * (d + j) / (g + d + j)
         return F.struct(
-            (acc["la"] + F.when(j < x, F.ln(a + j)).otherwise(zero)).alias("la"),
-            (acc["lb"] + F.when(j >= x, F.ln(b + j - x)).otherwise(zero)).alias("lb"),
-            (acc["lab"] + F.ln(a + b + j)).alias("lab"),
-            (acc["ld"] + F.ln(d + j)).alias("ld"),
-            (acc["lgd"] + F.ln(g + d + j)).alias("lgd"),
-            m.alias("m"),
-            s.alias("s"),
+            (acc["r"] * ratio).alias("r"),
+            (acc["total"] + acc["r"] * g / (g + d + j)).alias("total"),
         )
 
-    def finish(acc):
-        lsn = log_s(acc)
-        empty = acc["s"] == 0
-        top = F.when(empty, lsn).otherwise(F.greatest(acc["m"], lsn))
-        rest = F.when(empty, zero).otherwise(acc["s"] * F.exp(acc["m"] - top))
-        return F.struct(lsn.alias("log_s_n"), (top + F.ln(rest + F.exp(lsn - top))).alias("log_likelihood"))
-
-    return F.aggregate(_upto(n), init, step, finish)
+    init = F.struct(F.lit(1.0).alias("r"), F.lit(0.0).alias("total"))
+    bracket = F.aggregate(_upto(n - tx), init, tail)
+    log_r_n = F.ln(bracket["r"])
+    return F.struct(
+        (log_s_tx + log_r_n).alias("log_s_n"),
+        (log_s_tx + F.ln(bracket["total"] + bracket["r"])).alias("log_likelihood"),
+    )
 
 
 def _alive_buy_prob(x, n, a, b, log_s_n, log_l) -> Column:

@@ -136,6 +136,29 @@ def _derivatives(vals: np.ndarray, h: float) -> tuple[float, np.ndarray, np.ndar
     return f0, g, hess
 
 
+def _trial_points(u, g, hess, free, lam, lo, hi) -> list[np.ndarray]:
+    """Newton steps at three dampings and four step lengths, then three gradient steps, all
+    clipped into the box; the first is the full, least damped Newton step."""
+    trials = []
+    idx = np.where(free)[0]
+    hf = hess[np.ix_(idx, idx)]
+    scale = max(1.0, float(np.abs(np.diag(hf)).max()))
+    for damp in (lam, lam * 100, lam * 1e4):
+        try:
+            step = -np.linalg.solve(hf + damp * scale * np.eye(len(idx)), g[idx])
+        except np.linalg.LinAlgError:
+            continue
+        for t in (1.0, 0.5, 0.25, 0.05):
+            d = np.zeros(4)
+            d[idx] = t * step
+            trials.append(np.clip(u + d, lo, hi))
+    gn = np.zeros(4)
+    gn[idx] = g[idx] / max(np.linalg.norm(g[idx]), 1e-300)
+    for s in (1.0, 0.1, 0.01):
+        trials.append(np.clip(u - s * gn, lo, hi))
+    return trials
+
+
 def fit(
     patterns: DataFrame,
     start: tuple[float, float, float, float] = (1.0, 1.0, 1.0, 1.0),
@@ -146,25 +169,25 @@ def fit(
 ) -> BgbbFit:
     """Maximum-likelihood parameters within the box [lower, upper]^4.
 
-    Projected, damped Newton on log-parameters. Each iteration runs two Spark jobs: a 33-point
-    finite-difference stencil (value, gradient, Hessian) and a batch of trial steps (Newton
-    steps at several dampings and step lengths, and gradient steps), all clipped into the box.
-    Parameters pushed against a bound by the gradient are held there. The search stops when
-    the projected gradient is negligible relative to the objective, or no trial improves it
-    by more than ``rtol`` relative.
+    Projected, damped Newton on log-parameters with finite-difference derivatives. One Spark
+    job per iteration evaluates a batch of trial steps (Newton steps at several dampings and
+    step lengths, and gradient steps, clipped into the box) together with the 33-point stencil
+    around the full Newton step, which is the step taken near the optimum; only when another
+    trial wins does a second job evaluate its stencil. Parameters pushed against a bound by the
+    gradient are held there. The search stops when the projected gradient is negligible
+    relative to the objective, or no trial improves it by more than ``rtol`` relative.
     """
     lo, hi = math.log(lower), math.log(upper)
+    h = 1e-3
     obj = _Objective(patterns)
     try:
         u = np.clip(np.log(np.asarray(start, dtype=float)), lo, hi)
-        start_value = float(obj([u])[0])
-        f = start_value
+        f, g, hess = _derivatives(obj(_stencil(u, h)), h)
+        start_value = f
         lam = 1e-3
-        h = 1e-3
         converged = False
         it = 0
         for it in range(1, max_iter + 1):
-            f, g, hess = _derivatives(obj(_stencil(u, h)), h)
             at_lo = (u <= lo + 1e-12) & (g > 0)
             at_hi = (u >= hi - 1e-12) & (g < 0)
             free = ~(at_lo | at_hi)
@@ -172,37 +195,26 @@ def fit(
             if pg <= 1e-8 * max(1.0, abs(f)):
                 converged = True
                 break
-            trials = []
-            idx = np.where(free)[0]
-            hf = hess[np.ix_(idx, idx)]
-            scale = max(1.0, float(np.abs(np.diag(hf)).max()))
-            for damp in (lam, lam * 100, lam * 1e4):
-                try:
-                    step = -np.linalg.solve(hf + damp * scale * np.eye(len(idx)), g[idx])
-                except np.linalg.LinAlgError:
-                    continue
-                for t in (1.0, 0.5, 0.25, 0.05):
-                    d = np.zeros(4)
-                    d[idx] = t * step
-                    trials.append(np.clip(u + d, lo, hi))
-            gn = np.zeros(4)
-            gn[idx] = g[idx] / max(np.linalg.norm(g[idx]), 1e-300)
-            for s in (1.0, 0.1, 0.01):
-                trials.append(np.clip(u - s * gn, lo, hi))
-            vals = obj(trials)
-            best = int(np.argmin(vals))
-            if not vals[best] < f:
+            trials = _trial_points(u, g, hess, free, lam, lo, hi)
+            vals = obj(trials + _stencil(trials[0], h)[1:])
+            tv = vals[: len(trials)]
+            best = int(np.argmin(tv))
+            if not tv[best] < f:
                 converged = pg <= 1e-4 * max(1.0, abs(f))
                 break
-            gain = (f - vals[best]) / max(1.0, abs(f))
-            u, f = trials[best], float(vals[best])
+            gain = (f - tv[best]) / max(1.0, abs(f))
+            u = trials[best]
+            if best == 0:
+                f, g, hess = _derivatives(np.concatenate([[tv[0]], vals[len(trials):]]), h)
+            else:
+                f, g, hess = _derivatives(obj(_stencil(u, h)), h)
             lam = max(lam / 10, 1e-9) if best < 4 else min(lam * 10, 1e6)
             if gain < rtol:
                 converged = True
                 break
         p = BgbbParams(*[float(v) for v in np.exp(u)])
         log.info("bgbb fit: %s nll=%.6f start=%.6f converged=%s iterations=%d jobs=%d", p, f, start_value, converged, it, obj.jobs)
-        return BgbbFit(p, f, start_value, converged, it)
+        return BgbbFit(p, float(f), float(start_value), bool(converged), it)
     finally:
         obj.close()
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import normalize_flags, surrogate_key
+from marketlens.session import ship_package
 
 BATCH_SIZE = 2000
 # Snapshot column -> display name in the analytics tool.
@@ -146,6 +147,8 @@ def deliver_batches(
     status. Lazy: the batches are sent when the receipts are computed, so callers write the
     receipts once. A failing batch fails the job."""
 
+    ship_package(batches.sparkSession)
+
     def run(frames):
         for pdf in frames:
             out = []
