@@ -42,7 +42,9 @@ def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split(spark, tables_dir, first_cohort=FIRST_COHORT, holdout=HOLDOUT, as_of=None):
-    activity = _activity(spark, tables_dir)
+    # The activity feeds both the month dimension and the split; persisting it reads the
+    # orders once instead of twice.
+    activity = _activity(spark, tables_dir).persist()
     roles = co.split_periods(co.period_index(activity), first_cohort, holdout, as_of)
     return activity, roles, co.train_test_split(activity, roles)
 
@@ -240,7 +242,7 @@ def customer_lifetime_scores(
 ) -> DataFrame:
     """Expected purchases over ``horizon`` months and residual lifetime value of every customer,
     from a model fitted on the full purchase history; publishes scores and parameters."""
-    users = lifetime_users(_activity(spark, tables_dir)).persist()
+    users = lifetime_users(_activity(spark, tables_dir).persist()).persist()
     counts = users.groupBy("x", "tx", "n").agg(F.count(F.lit(1)).alias("count"))
     result = model.fit(counts)
     log.info("customer_lifetime_scores fit %s converged=%s", result.params, result.converged)
