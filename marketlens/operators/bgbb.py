@@ -276,19 +276,23 @@ def score_patterns(
     horizon: int | None = None,
     rate: float | None = None,
     tail: str = "max",
+    tail_n: int | None = None,
 ) -> DataFrame:
     """Adds ``ce`` (expected transactions in ``horizon`` periods) and/or ``dert`` (discounted
     residual transactions at ``rate``) per pattern.
 
     ``tail='max'`` uses the largest n of the table as N in the DERT series (a window maximum over
-    the pattern table, which is bounded by the calendar); ``tail='row'`` uses each row's own n.
+    the pattern table, which is bounded by the calendar), or ``tail_n`` when given (for scoring a
+    subset of the patterns); ``tail='row'`` uses each row's own n.
     """
     a = params.as_tuple()
     out = patterns.withColumn("_lik", bgbb.log_likelihood("x", "tx", "n", *a))
     if horizon is not None:
         out = out.withColumn("ce", bgbb.expected_transactions("x", "tx", "n", *a, horizon, lik=F.col("_lik")))
     if rate is not None:
-        if tail == "max":
+        if tail == "max" and tail_n is not None:
+            big_n = F.lit(int(tail_n))
+        elif tail == "max":
             big_n = F.max("n").over(Window.partitionBy())
         elif tail == "row":
             big_n = F.col("n")

@@ -23,14 +23,16 @@ def customer_value(
     horizon: int = 5,
     rate: float = 0.1,
     tail: str = "max",
+    tail_n: int | None = None,
 ) -> DataFrame:
     """Per user: expected transactions CE(horizon), DERT, expected amount, expected revenue
     (CE x amount) and residual value (DERT x amount); NULL amounts give NULL values.
 
     ``users`` holds (user_id, x, tx, n); ``amounts`` holds (user_id, expected_amount).
+    ``tail_n`` fixes N of the DERT series when only some users are scored.
     """
     patterns = users.select(*PATTERN).distinct()
-    scores = score_patterns(patterns, params, horizon=horizon, rate=rate, tail=tail)
+    scores = score_patterns(patterns, params, horizon=horizon, rate=rate, tail=tail, tail_n=tail_n)
     scored = users.join(F.broadcast(scores), PATTERN).join(amounts, "user_id", "left")
     return scored.select(
         "user_id",

@@ -3,16 +3,24 @@
 Each micro-batch upserts its successful orders into an order store keyed by order id. Repeated
 deliveries of an order are merged with the stored row by the same rules as the batch job
 (largest user id, earliest time, largest amount), which are order-independent, so the store
-always equals the batch view of all orders seen. Scores are then recomputed for every user
-from the store: a new month changes n for everyone.
+always equals the batch view of all orders seen.
+
+Scores depend on the set of observed months (it numbers the periods, so a new month changes n
+for everyone) and on each user's own activity. The stream keeps the number of stored orders per
+month; when a batch leaves the set of months unchanged only the users its orders touched are
+rescored and upserted into the scores table, otherwise every user is rescored. The DERT tail N
+is the largest n, which is always T - 1 (some user started in the first month).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.functions.columns import month_start
 from marketlens.operators import cohorts as co
 from marketlens.operators import forecast as fc
 from marketlens.operators.bgbb import BgbbParams
@@ -27,21 +35,42 @@ SUCCESSFUL_SCHEMA = T.StructType(
         T.StructField("amount", T.DecimalType(18, 2)),
     ]
 )
+MONTHS_SCHEMA = "month date, n_orders long"
+
+log = logging.getLogger(__name__)
 
 
-def merge_orders(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+def merge_orders(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Upsert a batch of raw orders into the store of collapsed successful orders.
 
-    Only the stored rows of order ids present in the batch are re-collapsed with the new
-    copies; all other stored rows pass through untouched.
+    Returns (new store, stored rows that were replaced, their merged replacements). Only the
+    stored rows of order ids present in the batch are re-collapsed with the new copies.
     """
     fresh = co.collapse_orders(batch.where(F.col("status") == "received"))
     if stored is None:
-        return fresh
+        return fresh, fresh.limit(0), fresh
     ids = fresh.select("order_id")
     touched = stored.join(ids, "order_id", "left_semi")
     merged = co.collapse_orders(touched.unionByName(fresh))
-    return stored.join(ids, "order_id", "left_anti").unionByName(merged)
+    return stored.join(ids, "order_id", "left_anti").unionByName(merged), touched, merged
+
+
+def _month_counts(orders: DataFrame, sign: int) -> DataFrame:
+    rows = orders.where(F.col("user_id").isNotNull())
+    return rows.groupBy(month_start("ordered_at_pt").alias("month")).agg((F.count(F.lit(1)) * sign).alias("n_orders"))
+
+
+def _periods(months: DataFrame) -> DataFrame:
+    """Month dimension (one row per observed month, bounded by the calendar)."""
+    return months.select("month", F.row_number().over(Window.orderBy("month")).cast("int").alias("period"))
+
+
+def score_users(orders: DataFrame, periods: DataFrame, params: BgbbParams, tail_n: int, horizon: int = 5, rate: float = 0.1) -> DataFrame:
+    """Scores of the users in ``orders`` (their complete order history) against the periods."""
+    activity = co.monthly_activity(orders.where(F.col("user_id").isNotNull()))
+    users = co.customer_patterns(activity, periods).select("user_id", "x", "tx", "n")
+    amounts = activity.groupBy("user_id").agg(F.avg("amount").cast("double").alias("expected_amount"))
+    return fc.customer_value(users, amounts, params, horizon, rate, "max", tail_n=tail_n)
 
 
 def full_history_scores(orders: DataFrame, params: BgbbParams, horizon: int = 5, rate: float = 0.1) -> DataFrame:
@@ -53,6 +82,37 @@ def full_history_scores(orders: DataFrame, params: BgbbParams, horizon: int = 5,
     return fc.customer_value(users, amounts, params, horizon, rate, "max")
 
 
+def process_orders_batch(spark: SparkSession, batch: DataFrame, state_dir: str, scores_path: str, params: BgbbParams) -> None:
+    store_path, months_path = f"{state_dir}/orders", f"{state_dir}/months"
+    stored = read_published(spark, store_path, SUCCESSFUL_SCHEMA)
+    new_store, replaced, merged = merge_orders(stored, batch.select("order_id", "user_id", "ordered_at_pt", "amount", "status"))
+    merged = merged.persist()
+    replaced = replaced.persist()
+    store = spark.read.schema(SUCCESSFUL_SCHEMA).parquet(publish(new_store, store_path))
+
+    old_months = read_published(spark, months_path) if stored is not None else None
+    deltas = _month_counts(merged, 1).unionByName(_month_counts(replaced, -1))
+    base = old_months if old_months is not None else spark.createDataFrame([], MONTHS_SCHEMA)
+    counts = base.unionByName(deltas).groupBy("month").agg(F.sum("n_orders").alias("n_orders")).where(F.col("n_orders") > 0)
+    months_now = spark.read.parquet(publish(counts, months_path))
+    before = set() if old_months is None else {r.month for r in old_months.select("month").collect()}
+    after = {r.month for r in months_now.select("month").collect()}
+
+    previous_scores = read_published(spark, scores_path)
+    if previous_scores is None or before != after:
+        log.info("clv stream: months changed (%d -> %d), rescoring every user", len(before), len(after))
+        publish(full_history_scores(store, params), scores_path)
+    else:
+        log.info("clv stream: months unchanged, rescoring the users of this batch")
+        touched_users = merged.select("user_id").unionByName(replaced.select("user_id")).where(F.col("user_id").isNotNull()).distinct()
+        history = store.join(touched_users, "user_id", "left_semi")
+        rescored = score_users(history, _periods(months_now.select("month")), params, tail_n=len(after) - 1)
+        kept = previous_scores.join(touched_users, "user_id", "left_anti")
+        publish(kept.unionByName(rescored.select(*previous_scores.columns)), scores_path)
+    merged.unpersist()
+    replaced.unpersist()
+
+
 def clv_stream(
     spark: SparkSession,
     orders_dir: str,
@@ -67,13 +127,9 @@ def clv_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     orders = reader.parquet(orders_dir)
-    store_path = f"{state_dir}/orders"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        stored = read_published(spark, store_path, SUCCESSFUL_SCHEMA)
-        version = publish(merge_orders(stored, batch.select("order_id", "user_id", "ordered_at_pt", "amount", "status")), store_path)
-        store = spark.read.schema(SUCCESSFUL_SCHEMA).parquet(version)
-        publish(full_history_scores(store, params), scores_path)
+        process_orders_batch(spark, batch, state_dir, scores_path, params)
 
     query = (
         orders.writeStream.foreachBatch(handle)

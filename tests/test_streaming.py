@@ -58,10 +58,17 @@ def test_feed_stream_equals_loading_all_files(spark, scratch):
     assert spark.read.parquet(f"{scratch}/state/ledger").select("object_key").distinct().count() == files.count()
 
 
-def test_clv_stream_equals_batch_scores(spark, scratch):
-    orders = read_table(spark, data_dir("sf0.001"), "shop_orders")
-    land(by_rank(orders, "loaded_at_utc", 4), f"{scratch}/landing",
-         lambda: clv_stream(spark, f"{scratch}/landing", orders.schema, PARAMS, f"{scratch}/state", f"{scratch}/scores"))
+def by_order(df, chunks):
+    """Chunks that each span every month, so later batches rescore only the users they touch."""
+    return [df.where(F.pmod(F.col("order_id"), F.lit(chunks)) == i).coalesce(1) for i in range(chunks)]
+
+
+@pytest.mark.parametrize("split", ["by_time", "by_order"])
+def test_clv_stream_equals_batch_scores(spark, scratch, split):
+    orders = read_table(spark, data_dir("sf0.01"), "shop_orders")
+    parts = by_rank(orders, "loaded_at_utc", 4) if split == "by_time" else by_order(orders, 4)
+    land(parts, f"{scratch}/landing",
+         lambda: clv_stream(spark, f"{scratch}/landing", orders.schema, PARAMS, f"{scratch}/state", f"{scratch}/scores", max_files_per_trigger=1))
     got = read_published(spark, f"{scratch}/scores")
     want = full_history_scores(co.successful_orders(orders), PARAMS)
     cols = ["user_id", "x", "tx", "n"]
