@@ -141,3 +141,36 @@ def approx_people_by_source_day(touches: DataFrame, lg_k: int = 14) -> DataFrame
     return touches.groupBy(F.to_date("event_time_utc").alias("day"), "utm_source").agg(
         F.hll_sketch_estimate(sketch).cast("long").alias("approx_people")
     )
+
+
+def last_touch_attribution(touches: DataFrame, orders: DataFrame, lookback: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
+    """Each successful order with its user's latest kept touch at or before the order time and
+    no more than ``lookback`` earlier (NULL touch fields when there is none).
+
+    An as-of join written as a union: touches and orders of a person are ordered by time (a
+    touch before an order at the same instant) and every order takes the last touch seen so
+    far with ``last(..., ignorenulls)``. Touches are matched on the stitched id, which is the
+    user id as text for known users. The window holds one person's touches and orders.
+    """
+    ok = orders.where((F.col("status") == "received") & F.col("user_id").isNotNull())
+    touch = F.struct(
+        F.col("event_time_utc").alias("touch_time"), "utm_source", "utm_medium", "utm_campaign", F.col("event_id").alias("touch_event_id")
+    )
+    t = touches.where(F.col("stitched_id").isNotNull()).select(
+        F.col("stitched_id").alias("_person"), F.col("event_time_utc").alias("_at"), F.lit(0).alias("_kind"),
+        touch.alias("_touch"), *[F.lit(None).cast(c.dataType).alias(c.name) for c in ok.select("order_id", "user_id", "amount").schema.fields],
+    )
+    o = ok.select(
+        F.col("user_id").cast("string").alias("_person"), F.col("submitted_at_utc").alias("_at"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(touches.select(touch.alias("t")).schema["t"].dataType).alias("_touch"), "order_id", "user_id", "amount",
+    )
+    w = Window.partitionBy("_person").orderBy("_at", "_kind", F.col("_touch.touch_event_id")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = t.unionByName(o).withColumn("_last", F.last("_touch", ignorenulls=True).over(w)).where(F.col("_kind") == 1)
+    fresh = F.col("_last.touch_time") >= F.col("_at") - F.lit(lookback)
+    last = F.when(fresh, F.col("_last"))
+    return both.select(
+        "order_id", "user_id", F.col("_at").alias("submitted_at_utc"), "amount",
+        last["utm_source"].alias("utm_source"), last["utm_medium"].alias("utm_medium"),
+        last["utm_campaign"].alias("utm_campaign"), last["touch_time"].alias("touch_time"),
+    )
+

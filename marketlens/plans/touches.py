@@ -86,3 +86,10 @@ def upsert_hits(spark: SparkSession, updates: DataFrame, target_path: str) -> Da
     merged = updates if target is None else upsert_by_key(target, updates, ["event_id"])
     version = publish(merged, target_path)
     return spark.read.parquet(version)
+
+
+def last_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Successful orders attributed to their user's latest campaign touch in the 30 days before."""
+    hits, stitching = _hits(spark, tables_dir)
+    orders = read_table(spark, tables_dir, "shop_orders")
+    return tc.last_touch_attribution(tc.utm_touches(hits, stitching), orders)

@@ -93,3 +93,20 @@ def test_approx_people_small_groups_exact(spark):
     j = approx.join(exact, [approx.day == exact.day, approx.utm_source.eqNullSafe(exact.utm_source)], "full")
     assert j.where(F.col("approx_people").isNull() | F.col("exact").isNull()).count() == 0
     assert j.where((F.col("exact") < 100) & (F.col("approx_people") != F.col("exact"))).count() == 0
+
+
+def test_last_touch_attribution_rules(spark):
+    touches = spark.createDataFrame(
+        [(1, "7", t(1, 9), "a", None, "m", None, None), (2, "7", t(3, 9), "b", None, "m", None, None),
+         (3, "8", t(1, 9), "c", None, "m", None, None)],
+        "event_id long, stitched_id string, event_time_utc timestamp, utm_source string, utm_campaign string, "
+        "utm_medium string, utm_content string, utm_term string",
+    )
+    orders = spark.createDataFrame(
+        [(10, 7, t(3, 9), None, None, "received"), (11, 7, t(2, 0), None, None, "received"),
+         (12, 7, t(1, 8), None, None, "received"), (13, 8, t(31, 10), None, None, "received"),
+         (14, 7, t(3, 10), None, None, "failed")],
+        "order_id long, user_id long, submitted_at_utc timestamp, ordered_at_pt timestamp_ntz, amount decimal(18,2), status string",
+    )
+    got = {r.order_id: r.utm_source for r in tc.last_touch_attribution(touches, orders).collect()}
+    assert got == {10: "b", 11: "a", 12: None, 13: None}
