@@ -1,50 +1,72 @@
 """Campaign touches maintained as clickstream hits land.
 
-Each micro-batch appends its hits to a hit store, then rebuilds the touches of only the
-(person, source) groups the batch touched - repeat detection never crosses groups - and
-publishes the touches table with those groups replaced. Late hits that land after later ones
-therefore end up exactly where a full rebuild would put them.
+A hit's repeat flag depends only on its predecessor in its (person, source) group, and only
+when that predecessor lies fewer than 24 hour boundaries back. A hit two or more UTC days after
+its predecessor is therefore always kept, so a batch of new hits can only change flags on the
+days it lands hits in and on the day after each of them.
+
+Each micro-batch appends its stitched, parsed candidates to a store partitioned by event day
+(and batch id, so a replayed batch overwrites only its own files), recomputes the flags of the
+affected days reading the day before each as context, and overwrites just those day partitions
+of the flagged-touches table (``read_touches`` returns its kept rows). Work per batch grows with the days it touches, not with the history.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import touches as tc
-from marketlens.sources.tables import publish, read_published
-from marketlens.streaming.common import run_available, write_batch
+from marketlens.streaming.common import run_available
 
-GROUP = ["stitched_id", "utm_source"]
+DAY = "day"
 
 
-def _replace_groups(old: DataFrame | None, fresh: DataFrame, groups: DataFrame) -> DataFrame:
-    if old is None:
-        return fresh
-    cond = [old[c].eqNullSafe(groups[c]) for c in GROUP]
-    kept = old.join(groups, cond, "left_anti")
-    return kept.unionByName(fresh)
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn(DAY, F.to_date("event_time_utc"))
 
 
-def process_hits_batch(
-    spark: SparkSession, batch: DataFrame, batch_id: int, stitching: DataFrame, hit_store: str, touches_path: str, schema: T.StructType
-) -> None:
-    """Store one micro-batch of hits and republish the touches of the groups it touched."""
-    write_batch(batch, hit_store, batch_id)
-    new_candidates = tc.touch_candidates(batch, stitching)
-    groups = new_candidates.select(*GROUP).distinct().persist()
-    if groups.isEmpty():
-        groups.unpersist()
+def _overwrite_days(df: DataFrame, path: str, *extra: str) -> None:
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(DAY, *extra)
+        .parquet(path)
+    )
+
+
+def affected_days(new_days: set[dt.date]) -> tuple[list[dt.date], list[dt.date]]:
+    """(days whose touches can change, days to read: those plus the day before each)."""
+    changed = sorted(new_days | {d + dt.timedelta(days=1) for d in new_days})
+    read = sorted(set(changed) | {d - dt.timedelta(days=1) for d in changed})
+    return changed, read
+
+
+def process_hits_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stitching: DataFrame, state_dir: str, touches_path: str) -> None:
+    """Store one micro-batch of hits and rewrite the touch days it can change."""
+    store = f"{state_dir}/candidates"
+    candidates = _with_day(tc.touch_candidates(batch, stitching)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    new_days = {r[DAY] for r in candidates.select(DAY).distinct().collect()}
+    if not new_days:
+        candidates.unpersist()
         return
-    all_hits = spark.read.schema(schema).parquet(hit_store).drop("batch_id")
-    candidates = tc.touch_candidates(all_hits, stitching)
-    cond = [candidates[c].eqNullSafe(groups[c]) for c in GROUP]
-    affected = candidates.join(groups, cond, "left_semi")
-    fresh = tc.flag_repeats(affected).where(~F.col("is_repeat")).select(*tc.TOUCH_COLUMNS)
-    old = read_published(spark, touches_path)
-    publish(_replace_groups(old, fresh, groups), touches_path)
-    groups.unpersist()
+    _overwrite_days(candidates, store, "batch_id")
+    changed, read = affected_days(new_days)
+    context = spark.read.parquet(store).where(F.col(DAY).isin(read)).drop("batch_id", DAY)
+    flagged = _with_day(tc.flag_repeats(context))
+    # Every changed day that has hits is rewritten whole (repeats included, flagged), so a day
+    # whose touches all turn into repeats is replaced rather than left stale.
+    rows = flagged.where(F.col(DAY).isin(changed)).select(*tc.TOUCH_COLUMNS, "is_repeat", DAY)
+    _overwrite_days(rows, touches_path)
+    candidates.unpersist()
+
+
+def read_touches(spark: SparkSession, touches_path: str) -> DataFrame:
+    """The touches table maintained by ``touches_stream`` (its kept rows)."""
+    return spark.read.parquet(touches_path).where(~F.col("is_repeat")).select(*tc.TOUCH_COLUMNS)
 
 
 def touches_stream(
@@ -62,10 +84,9 @@ def touches_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     hits = reader.parquet(hits_dir)
-    hit_store = f"{state_dir}/hits"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_hits_batch(spark, batch, batch_id, stitching, hit_store, touches_path, hits_schema)
+        process_hits_batch(spark, batch, batch_id, stitching, state_dir, touches_path)
 
     query = (
         hits.writeStream.foreachBatch(handle)

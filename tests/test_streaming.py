@@ -15,7 +15,7 @@ from marketlens.sources import feed
 from marketlens.sources.tables import read_published, read_table
 from marketlens.streaming.feed import feed_stream
 from marketlens.streaming.lifetime import clv_stream, full_history_scores
-from marketlens.streaming.touches import touches_stream
+from marketlens.streaming.touches import read_touches, touches_stream
 from tests.conftest import data_dir
 
 PARAMS = BgbbParams(1.204, 0.750, 0.657, 2.783)
@@ -41,9 +41,9 @@ def same(a, b):
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_touches_stream_equals_batch(spark, scratch, scale):
     hits, stitching = read_table(spark, data_dir(scale), "web_hits"), read_table(spark, data_dir(scale), "visitor_map")
-    land(by_rank(hits, "loaded_at_utc", 4), f"{scratch}/landing",
-         lambda: touches_stream(spark, f"{scratch}/landing", hits.schema, stitching, f"{scratch}/state", f"{scratch}/touches"))
-    assert same(read_published(spark, f"{scratch}/touches"), tc.utm_touches(hits, stitching))
+    land(by_rank(hits, "loaded_at_utc", 6), f"{scratch}/landing",
+         lambda: touches_stream(spark, f"{scratch}/landing", hits.schema, stitching, f"{scratch}/state", f"{scratch}/touches", max_files_per_trigger=3))
+    assert same(read_touches(spark, f"{scratch}/touches"), tc.utm_touches(hits, stitching))
 
 
 def test_feed_stream_equals_loading_all_files(spark, scratch):
@@ -76,3 +76,16 @@ def test_clv_stream_equals_batch_scores(spark, scratch, split):
     j = got.alias("a").join(want.alias("b"), "user_id")
     diff = j.select(F.max(F.abs(F.col("a.expected_revenue") - F.col("b.expected_revenue")) / F.greatest(F.abs("b.expected_revenue"), F.lit(1e-9)))).first()[0]
     assert diff is None or diff < 1e-9
+
+
+def test_late_hit_that_turns_a_day_into_repeats(spark, scratch):
+    import datetime as dt
+
+    utc = dt.timezone.utc
+    schema = "event_id long, visitor_id string, event_time_utc timestamp, loaded_at_utc timestamp, page_path string, referrer_url_querystring string"
+    first = spark.createDataFrame([(1, "v", dt.datetime(2024, 1, 2, 3, tzinfo=utc), dt.datetime(2024, 1, 2, 4, tzinfo=utc), "/", "utm_source=s")], schema)
+    late = spark.createDataFrame([(2, "v", dt.datetime(2024, 1, 1, 20, tzinfo=utc), dt.datetime(2024, 1, 5, tzinfo=utc), "/", "utm_source=s")], schema)
+    stitching = spark.createDataFrame([], "visitor_id string, user_id string")
+    land([first, late], f"{scratch}/landing",
+         lambda: touches_stream(spark, f"{scratch}/landing", first.schema, stitching, f"{scratch}/state", f"{scratch}/touches"))
+    assert [r.event_id for r in read_touches(spark, f"{scratch}/touches").collect()] == [2]
