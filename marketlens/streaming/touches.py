@@ -38,6 +38,21 @@ def _overwrite_days(df: DataFrame, path: str, *extra: str) -> None:
     )
 
 
+def _read_days(spark: SparkSession, store: str, days: list[dt.date], schema: T.StructType) -> DataFrame:
+    """Rows of the given day partitions only: the folders are named directly, so the cost of
+    listing does not grow with the history kept in the store."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    folders = []
+    for d in days:
+        folder = f"{store}/{DAY}={d.isoformat()}"
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        if path.getFileSystem(conf).exists(path):
+            folders.append(folder)
+    data_schema = T.StructType([f for f in schema.fields if f.name != DAY])
+    return spark.read.schema(data_schema).option("basePath", store).parquet(*folders).withColumn(DAY, F.to_date("event_time_utc"))
+
+
 def affected_days(new_days: set[dt.date]) -> tuple[list[dt.date], list[dt.date]]:
     """(days whose touches can change, days to read: those plus the day before each)."""
     changed = sorted(new_days | {d + dt.timedelta(days=1) for d in new_days})
@@ -55,7 +70,7 @@ def process_hits_batch(spark: SparkSession, batch: DataFrame, batch_id: int, sti
         return
     _overwrite_days(candidates, store, "batch_id")
     changed, read = affected_days(new_days)
-    context = spark.read.parquet(store).where(F.col(DAY).isin(read)).drop("batch_id", DAY)
+    context = _read_days(spark, store, read, candidates.schema).drop("batch_id", DAY)
     flagged = _with_day(tc.flag_repeats(context))
     # Every changed day that has hits is rewritten whole (repeats included, flagged), so a day
     # whose touches all turn into repeats is replaced rather than left stale.
