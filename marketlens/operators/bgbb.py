@@ -212,7 +212,7 @@ def fit(
             if gain < rtol:
                 converged = True
                 break
-        p = BgbbParams(*[float(v) for v in np.exp(u)])
+        p = BgbbParams(*[float(v) for v in np.clip(np.exp(u), lower, upper)])
         log.info("bgbb fit: %s nll=%.6f start=%.6f converged=%s iterations=%d jobs=%d", p, f, start_value, converged, it, obj.jobs)
         return BgbbFit(p, float(f), float(start_value), bool(converged), it)
     finally:

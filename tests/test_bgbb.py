@@ -104,3 +104,13 @@ def test_grid_matches_pattern_likelihoods(spark):
     assert len(grid) == 16
     one = model.with_likelihood(pats, model.BgbbParams(0.5, 2.0, 0.5, 2.0)).select(F.sum(-F.col("count") * F.col("log_likelihood"))).first()[0]
     assert grid[(0.5, 2.0, 0.5, 2.0)] == pytest.approx(one, rel=1e-12)
+
+
+def test_fit_reaches_the_box_edge_when_nobody_lapses(spark):
+    # made-up patterns in which every customer bought in every period
+    pats = spark.createDataFrame([(n, n, n, 100) for n in range(1, 8)], "x int, tx int, n int, count long")
+    fit = model.fit(pats)
+    corner = model.neg_log_likelihoods(pats, [(1e4, 1e-4, 1e-4, 1e4)]).first().neg_log_likelihood
+    assert fit.converged
+    assert all(1e-4 <= v <= 1e4 for v in fit.params.as_tuple())
+    assert fit.neg_log_likelihood <= corner * (1 + 1e-6)
