@@ -100,26 +100,26 @@ def ingest_feed(lines: DataFrame, ledger: DataFrame, target: DataFrame) -> tuple
     return ingest.apply_feed_files(target, events), feed.quarantined(classified), feed.feed_files(new_lines)
 
 
-def load_event_feed(
+def load_feed_lines(
     spark: SparkSession,
-    tables_dir: str,
+    lines: DataFrame,
+    landed_ledger: DataFrame | None,
     events_path: str,
     ledger_path: str,
     quarantine_path: str,
     now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Load new landed files into the events table at ``events_path``.
+    """Load the feed files among ``lines`` that are new for the ledger at ``ledger_path`` (or
+    ``landed_ledger`` before the first load) into the events table at ``events_path``.
 
     Bad lines are written to ``quarantine_path`` with key and line number, the events table is
-    published atomically, and only then are the files appended to the ledger at
-    ``ledger_path`` (which starts as the landed ``load_ledger`` table). Replaying a load that
-    failed after publishing applies the same rows again and gives the same table.
+    published atomically, and only then are the files recorded in the ledger. Replaying a load
+    that failed after publishing applies the same rows again and gives the same table.
     """
     utc_session(spark)
-    lines = _lines(spark, tables_dir)
     ledger = read_published(spark, ledger_path, LEDGER_SCHEMA)
     if ledger is None:
-        ledger = _ledger(spark, tables_dir)
+        ledger = landed_ledger if landed_ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
     target = read_published(spark, events_path, EVENTS_SCHEMA)
     if target is None:
         target = spark.createDataFrame([], EVENTS_SCHEMA)
@@ -132,3 +132,39 @@ def load_event_feed(
     now = now or dt.datetime.now(dt.timezone.utc)
     publish(ingest.record_loaded_files(ledger, files, now), ledger_path)
     return spark.read.parquet(version)
+
+
+def load_event_feed(
+    spark: SparkSession,
+    tables_dir: str,
+    events_path: str,
+    ledger_path: str,
+    quarantine_path: str,
+    now: dt.datetime | None = None,
+) -> DataFrame:
+    """Load new files of the landed ``feed_lines`` table (the ledger starts as the landed
+    ``load_ledger`` table)."""
+    return load_feed_lines(
+        spark, _lines(spark, tables_dir), _ledger(spark, tables_dir), events_path, ledger_path, quarantine_path, now
+    )
+
+
+def load_event_files(
+    spark: SparkSession,
+    landing_dir: str,
+    events_path: str,
+    ledger_path: str,
+    quarantine_path: str,
+    now: dt.datetime | None = None,
+) -> DataFrame:
+    """Load new gzip JSON-lines files landed under ``landing_dir``: only files whose key sorts
+    after the ledger's cursor are listed and read."""
+    utc_session(spark)
+    ledger = read_published(spark, ledger_path, LEDGER_SCHEMA)
+    cursor = ingest.load_cursor(ledger) if ledger is not None else None
+    new_files = feed.list_feed_files(spark, landing_dir, after=cursor).select("object_key").collect()
+    if not new_files:
+        return read_published(spark, events_path, EVENTS_SCHEMA) or spark.createDataFrame([], EVENTS_SCHEMA)
+    base = landing_dir.rstrip("/").rsplit("/", 1)[0]
+    lines = feed.read_feed_files(spark, [f"{base}/{r.object_key}" for r in new_files], landing_dir)
+    return load_feed_lines(spark, lines, None, events_path, ledger_path, quarantine_path, now)

@@ -7,7 +7,7 @@ quarantined when it is not blank and is not one JSON object.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,3 +122,38 @@ def load_csv(spark, stage_dir: str, target_schema: T.StructType) -> DataFrame:
         else:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+def list_feed_files(spark, landing_dir: str, after: str | None = None, prefix: str | None = None) -> DataFrame:
+    """Files under ``landing_dir`` (recursively) as (object_key, last_modified_utc), keeping
+    keys that sort after ``after``. The ``binaryFile`` source is asked only for path and
+    modification time, so no file content is read. ``object_key`` is the path relative to
+    ``prefix`` (default: the landing folder's parent, so keys start with its name)."""
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(landing_dir)
+        .select("path", F.col("modificationTime").alias("last_modified_utc"))
+    )
+    base = (prefix if prefix is not None else landing_dir.rstrip("/").rsplit("/", 1)[0]).rstrip("/") + "/"
+    keyed = files.select(F.substring_index("path", base, -1).alias("object_key"), "last_modified_utc")
+    return keyed if after is None else keyed.where(F.col("object_key") > F.lit(after))
+
+
+def read_feed_files(spark, paths: list[str], landing_dir: str, prefix: str | None = None) -> DataFrame:
+    """Raw lines of landed feed files (gzip or plain JSON lines) as
+    (object_key, last_modified_utc, line_no, line).
+
+    Lines are numbered within their file: a gzip file is never split, and within a file the
+    text source yields lines in order, so the row position inside the file's task gives the
+    line number. Blank lines are kept (the parser classifies them).
+    """
+    base = (prefix if prefix is not None else landing_dir.rstrip("/").rsplit("/", 1)[0]).rstrip("/") + "/"
+    raw = spark.read.option("lineSep", "\n").text(paths).select(
+        F.substring_index(F.col("_metadata.file_path"), base, -1).alias("object_key"),
+        F.col("_metadata.file_modification_time").alias("last_modified_utc"),
+        F.monotonically_increasing_id().alias("_pos"),
+        F.col("value").alias("line"),
+    )
+    numbered = F.row_number().over(Window.partitionBy("object_key").orderBy("_pos"))
+    return raw.select("object_key", "last_modified_utc", numbered.cast("int").alias("line_no"), "line")

@@ -95,3 +95,47 @@ def test_staged_csv_round_trip_is_exact(spark, scratch):
     assert back.exceptAll(events).count() == 0 and events.exceptAll(back).count() == 0
     names = {r[0] for r in events.select(ingest.staged_name("source_key")).collect()}
     assert names == {"a.json.csv", "b.json.csv"}
+
+
+def test_feed_files_read_back_line_by_line(spark, scratch):
+    import gzip
+    import os
+
+    landing = os.path.join(scratch, "landing", "events")
+    os.makedirs(landing)
+    # made-up feed files: one gzip with a blank and a cut-off line, one plain
+    files = {
+        "a.json.gz": [line("1"), "", '{"event_uid": "2", "eventtime": 17', line("3", event_name="Zoë")],
+        "b.json.gz": [line("4")],
+    }
+    for name, texts in files.items():
+        with gzip.open(os.path.join(landing, name), "wt", encoding="utf-8") as fh:
+            fh.write("\n".join(texts) + "\n")
+    listed = feed.list_feed_files(spark, os.path.join(scratch, "landing"))
+    assert sorted(r.object_key for r in listed.collect()) == ["landing/events/a.json.gz", "landing/events/b.json.gz"]
+    after = feed.list_feed_files(spark, os.path.join(scratch, "landing"), after="landing/events/a.json.gz")
+    assert [r.object_key for r in after.collect()] == ["landing/events/b.json.gz"]
+    paths = [os.path.join(landing, n) for n in files]
+    lines = feed.read_feed_files(spark, paths, os.path.join(scratch, "landing"))
+    got = sorted((r.object_key, r.line_no, r.line) for r in lines.collect())
+    want = sorted((f"landing/events/{n}", i, t) for n, texts in files.items() for i, t in enumerate(texts, start=1))
+    assert got == want
+    parsed = feed.read_event_feed(lines)
+    assert sorted(r.event_uid for r in parsed.collect()) == ["1", "3", "4"]
+
+
+def test_loading_landed_files_twice_changes_nothing(spark, scratch):
+    import gzip
+    import os
+
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    for name, texts in {"a.json.gz": [line("1"), line("2")], "b.json.gz": [line("1", value=5.0), "{cut"]}.items():
+        with gzip.open(os.path.join(landing, name), "wt", encoding="utf-8") as fh:
+            fh.write("\n".join(texts) + "\n")
+    out = [f"{scratch}/events", f"{scratch}/ledger", f"{scratch}/quarantine"]
+    first = sorted((r.event_id, r.source_key, r.value) for r in plans.load_event_files(spark, landing, *out).collect())
+    assert first == [("1", "landing/b.json.gz", 5.0), ("2", "landing/a.json.gz", None)]
+    again = sorted((r.event_id, r.source_key, r.value) for r in plans.load_event_files(spark, landing, *out).collect())
+    assert again == first
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
