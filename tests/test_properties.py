@@ -1,11 +1,14 @@
-"""Property tests: UTM parsing and the UTM filter against plain-Python definitions."""
+"""Property tests: UTM parsing, the UTM filter and repeat detection against plain-Python definitions."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from marketlens.functions import columns as C
+from marketlens.operators.touches import flag_repeats
 
 PIECES = ["utm_source=", "utm_medium=", "UTM_SOURCE=", "x_utm_source=", "&", "=", "a", "é", "%20", "utm", "_", "b&c"]
 
@@ -42,3 +45,49 @@ def test_parsing_matches_definition(spark, values):
     got = df.select(C.query_param("q", "utm_source"), C.query_param("q", "utm_medium"), C.looks_like_utm("q")).collect()
     for v, r in zip(values, got):
         assert (r[0], r[1], r[2]) == (parse(v, "utm_source"), parse(v, "utm_medium"), looks_like_utm(v))
+
+
+HOUR = 3600
+
+
+@st.composite
+def hit_rows(draw):
+    n = draw(st.integers(min_value=1, max_value=60))
+    rows = []
+    for i in range(n):
+        person = draw(st.sampled_from(["p1", "p2", None]))
+        source = draw(st.sampled_from(["s", "t", None]))
+        seconds = draw(st.integers(min_value=0, max_value=6 * 24 * HOUR))
+        rows.append((i % 40, person, seconds, source))
+        if draw(st.booleans()) and draw(st.booleans()):
+            rows.append((i % 40, person, seconds, source))
+    return rows
+
+
+def brute_flags(rows):
+    """Whole-group definition: sort by (time, id); repeat when the previous row of the group is
+    fewer than 24 hour boundaries back."""
+    out = []
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[1], r[3]), []).append(r)
+    for members in groups.values():
+        members.sort(key=lambda r: (r[2], r[0]))
+        for k, r in enumerate(members):
+            prev = members[k - 1] if k else None
+            out.append((r[0], r[1], r[3], prev is not None and r[2] // HOUR - prev[2] // HOUR < 24))
+    return sorted(out, key=str)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(hit_rows())
+def test_bucketed_repeat_flags_equal_whole_group_definition(spark, rows):
+    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame(
+        [(i, p, base + dt.timedelta(seconds=s), src) for i, p, s, src in rows],
+        "event_id long, stitched_id string, event_time_utc timestamp, utm_source string",
+    )
+    got = sorted(
+        (tuple(r) for r in flag_repeats(df).select("event_id", "stitched_id", "utm_source", "is_repeat").collect()), key=str
+    )
+    assert got == brute_flags(rows)
