@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from marketlens.operators import ingest
 from marketlens.session import fresh_dir, utc_session
 from marketlens.sources import feed
-from marketlens.sources.tables import append, publish, read_published, read_table
+from marketlens.sources.tables import publish, publish_partitions, read_published, read_table
 
 LOAD_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -112,7 +112,8 @@ def load_feed_lines(
     """Load the feed files among ``lines`` that are new for the ledger at ``ledger_path`` (or
     ``landed_ledger`` before the first load) into the events table at ``events_path``.
 
-    Bad lines are written to ``quarantine_path`` with key and line number, the events table is
+    Bad lines are published to ``quarantine_path`` with key and line number (one partition per
+    feed file, so a replay supersedes its own quarantine rows), the events table is
     published atomically, and only then are the files recorded in the ledger. Replaying a load
     that failed after publishing applies the same rows again and gives the same table.
     """
@@ -127,7 +128,7 @@ def load_feed_lines(
     files = files.persist()
     if files.isEmpty():
         return target
-    append(bad, quarantine_path)
+    publish_partitions(bad, quarantine_path, "object_key")
     version = publish(events, events_path)
     now = now or dt.datetime.now(dt.timezone.utc)
     publish(ingest.record_loaded_files(ledger, files, now), ledger_path)

@@ -88,3 +88,72 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     """
     kept = target.join(updates.select(*keys), keys, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
+
+
+VERSION_COLUMN = "version"
+
+
+def publish_partitions(df: DataFrame, table_path: str, column: str) -> list[str]:
+    """Publish new versions of the partitions of ``column`` present in ``df``; other
+    partitions are untouched. Returns the published partition paths.
+
+    One write job stages every partition, then each is renamed into
+    ``<table>/<column>=<value>/version=<id>``. Nothing is deleted: readers take the newest
+    version of each partition, so a replayed write simply supersedes its earlier attempt.
+    """
+    spark = df.sparkSession
+    table_path = table_path.rstrip("/")
+    version = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    staging = f"{table_path}/_staging/{version}"
+    df.write.mode("errorifexists").partitionBy(column).parquet(staging)
+    fs, _ = _fs(spark, staging)
+    jvm = spark.sparkContext._jvm
+    published = []
+    for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
+        name = st.getPath().getName()
+        if not st.isDirectory() or not name.startswith(f"{column}="):
+            continue
+        parent = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}")
+        fs.mkdirs(parent)
+        final = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}/{VERSION_COLUMN}={version}")
+        if not fs.rename(st.getPath(), final):
+            raise RuntimeError(f"could not publish {st.getPath()} as {final}")
+        published.append(final.toString())
+    return published
+
+
+def latest_partition_paths(spark: SparkSession, table_path: str, column: str, values=None) -> list[str]:
+    """Newest version folder of each partition (of the given values only, when given)."""
+    table_path = table_path.rstrip("/")
+    fs, root = _fs(spark, table_path)
+    if not fs.exists(root):
+        return []
+    jvm = spark.sparkContext._jvm
+    if values is None:
+        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        names = [n for n in names if n.startswith(f"{column}=")]
+    else:
+        names = [f"{column}={v}" for v in values]
+    paths = []
+    for name in names:
+        folder = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}")
+        if not fs.exists(folder):
+            continue
+        versions = sorted(
+            st.getPath().getName() for st in fs.listStatus(folder) if st.getPath().getName().startswith(f"{VERSION_COLUMN}=")
+        )
+        if versions:
+            paths.append(f"{table_path}/{name}/{versions[-1]}")
+    return paths
+
+
+def read_partitions(spark: SparkSession, table_path: str, column: str, values=None, schema=None) -> DataFrame | None:
+    """The newest version of each partition (or of the given values), with ``column`` restored;
+    None when none exists. ``schema`` lists the data columns (without ``column``)."""
+    paths = latest_partition_paths(spark, table_path, column, values)
+    if not paths:
+        return None
+    reader = spark.read.option("basePath", table_path.rstrip("/"))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(*paths).drop(VERSION_COLUMN)

@@ -5,17 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.sources.tables import publish_partitions
+
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows under ``path/batch_id=<id>``, replacing an earlier attempt
-    of the same batch only (dynamic partition overwrite), so replays never double rows."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Publish one micro-batch's rows as the partition ``batch_id=<id>`` of an append-only log;
+    a replayed batch publishes a newer version of its own partition, so rows never double."""
+    publish_partitions(df.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
 
 
 def run_available(query) -> None:

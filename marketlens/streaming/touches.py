@@ -5,10 +5,10 @@ when that predecessor lies fewer than 24 hour boundaries back. A hit two or more
 its predecessor is therefore always kept, so a batch of new hits can only change flags on the
 days it lands hits in and on the day after each of them.
 
-Each micro-batch appends its stitched, parsed candidates to a store partitioned by event day
-(and batch id, so a replayed batch overwrites only its own files), recomputes the flags of the
-affected days reading the day before each as context, and overwrites just those day partitions
-of the flagged-touches table (``read_touches`` returns its kept rows). Work per batch grows with the days it touches, not with the history.
+Each micro-batch adds its stitched, parsed candidates to a store partitioned by event day,
+recomputes the flags of the affected days reading the day before each as context, and publishes
+new versions of just those day partitions of the flagged-touches table (``read_touches``
+returns its kept rows). Partitions are versioned, never overwritten in place. Work per batch grows with the days it touches, not with the history.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import touches as tc
+from marketlens.sources.tables import publish_partitions, read_partitions
 from marketlens.streaming.common import run_available
 
 DAY = "day"
@@ -29,30 +30,6 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn(DAY, F.to_date("event_time_utc"))
 
 
-def _overwrite_days(df: DataFrame, path: str, *extra: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY, *extra)
-        .parquet(path)
-    )
-
-
-def _read_days(spark: SparkSession, store: str, days: list[dt.date], schema: T.StructType) -> DataFrame:
-    """Rows of the given day partitions only: the folders are named directly, so the cost of
-    listing does not grow with the history kept in the store."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    folders = []
-    for d in days:
-        folder = f"{store}/{DAY}={d.isoformat()}"
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        if path.getFileSystem(conf).exists(path):
-            folders.append(folder)
-    data_schema = T.StructType([f for f in schema.fields if f.name != DAY])
-    return spark.read.schema(data_schema).option("basePath", store).parquet(*folders).withColumn(DAY, F.to_date("event_time_utc"))
-
-
 def affected_days(new_days: set[dt.date]) -> tuple[list[dt.date], list[dt.date]]:
     """(days whose touches can change, days to read: those plus the day before each)."""
     changed = sorted(new_days | {d + dt.timedelta(days=1) for d in new_days})
@@ -61,27 +38,34 @@ def affected_days(new_days: set[dt.date]) -> tuple[list[dt.date], list[dt.date]]
 
 
 def process_hits_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stitching: DataFrame, state_dir: str, touches_path: str) -> None:
-    """Store one micro-batch of hits and rewrite the touch days it can change."""
+    """Store one micro-batch of hits and republish the touch days it can change."""
     store = f"{state_dir}/candidates"
-    candidates = _with_day(tc.touch_candidates(batch, stitching)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
-    new_days = {r[DAY] for r in candidates.select(DAY).distinct().collect()}
+    fresh = _with_day(tc.touch_candidates(batch, stitching)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    new_days = {r[DAY] for r in fresh.select(DAY).distinct().collect()}
     if not new_days:
-        candidates.unpersist()
+        fresh.unpersist()
         return
-    _overwrite_days(candidates, store, "batch_id")
     changed, read = affected_days(new_days)
-    context = _read_days(spark, store, read, candidates.schema).drop("batch_id", DAY)
-    flagged = _with_day(tc.flag_repeats(context))
-    # Every changed day that has hits is rewritten whole (repeats included, flagged), so a day
-    # whose touches all turn into repeats is replaced rather than left stale.
+    stored = read_partitions(spark, store, DAY, [d.isoformat() for d in read], fresh.drop(DAY).schema)
+    if stored is not None:
+        # A replay of this batch replaces its own earlier rows instead of adding them twice.
+        stored = stored.where(F.col("batch_id") != F.lit(batch_id)).select(*fresh.columns)
+    context = fresh if stored is None else stored.unionByName(fresh)
+    context = context.persist()
+    publish_partitions(context.where(F.col(DAY).isin(sorted(new_days))), store, DAY)
+    flagged = _with_day(tc.flag_repeats(context.drop("batch_id", DAY)))
+    # Every changed day that has hits is republished whole (repeats included, flagged), so a
+    # day whose touches all turn into repeats is replaced rather than left stale.
     rows = flagged.where(F.col(DAY).isin(changed)).select(*tc.TOUCH_COLUMNS, "is_repeat", DAY)
-    _overwrite_days(rows, touches_path)
-    candidates.unpersist()
+    publish_partitions(rows, touches_path, DAY)
+    context.unpersist()
+    fresh.unpersist()
 
 
 def read_touches(spark: SparkSession, touches_path: str) -> DataFrame:
     """The touches table maintained by ``touches_stream`` (its kept rows)."""
-    return spark.read.parquet(touches_path).where(~F.col("is_repeat")).select(*tc.TOUCH_COLUMNS)
+    rows = read_partitions(spark, touches_path, DAY)
+    return rows.where(~F.col("is_repeat")).select(*tc.TOUCH_COLUMNS)
 
 
 def touches_stream(

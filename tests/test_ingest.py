@@ -8,6 +8,7 @@ import json
 from marketlens.operators import ingest
 from marketlens.plans import feed as plans
 from marketlens.sources import feed
+from marketlens.sources.tables import read_partitions
 
 UTC = dt.timezone.utc
 LINES = "object_key string, last_modified_utc timestamp, line_no int, line string"
@@ -79,7 +80,7 @@ def test_load_publishes_then_records_and_replays_idempotently(spark, scratch, tm
     assert [(r.event_id, r.source_key) for r in first.collect()] == [("1", "landing/b.gz")]
     again = plans.load_event_feed(spark, str(tables), *paths, now)
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in first.collect()]
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+    assert read_partitions(spark, f"{scratch}/quarantine", "object_key").count() == 1
 
 
 def test_staged_csv_round_trip_is_exact(spark, scratch):
@@ -138,4 +139,4 @@ def test_loading_landed_files_twice_changes_nothing(spark, scratch):
     assert first == [("1", "landing/b.json.gz", 5.0), ("2", "landing/a.json.gz", None)]
     again = sorted((r.event_id, r.source_key, r.value) for r in plans.load_event_files(spark, landing, *out).collect())
     assert again == first
-    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
+    assert read_partitions(spark, f"{scratch}/quarantine", "object_key").count() == 1

@@ -12,7 +12,7 @@ from marketlens.operators import touches as tc
 from marketlens.operators.bgbb import BgbbParams
 from marketlens.plans import feed as feed_plans
 from marketlens.sources import feed
-from marketlens.sources.tables import read_published, read_table
+from marketlens.sources.tables import read_partitions, read_published, read_table
 from marketlens.streaming.feed import feed_stream
 from marketlens.streaming.lifetime import clv_stream, full_history_scores
 from marketlens.streaming.touches import read_touches, touches_stream
@@ -55,7 +55,8 @@ def test_feed_stream_equals_loading_all_files(spark, scratch):
          lambda: feed_stream(spark, f"{scratch}/landing", lines.schema, f"{scratch}/events", feed_plans.EVENTS_SCHEMA, f"{scratch}/state"))
     expected = ingest.latest_file_rows(ingest.normalize_feed_events(feed.read_event_feed(lines)))
     assert same(read_published(spark, f"{scratch}/events", feed_plans.EVENTS_SCHEMA), expected)
-    assert spark.read.parquet(f"{scratch}/state/ledger").select("object_key").distinct().count() == files.count()
+    ledger = read_partitions(spark, f"{scratch}/state/ledger", "batch_id")
+    assert ledger.count() == files.count() and ledger.select("object_key").distinct().count() == files.count()
 
 
 def by_order(df, chunks):

@@ -20,3 +20,14 @@ def test_upsert_replaces_keys_keeps_update_repeats_and_is_idempotent(spark):
     expected = sorted([(1, "new"), (1, "new"), (2, "old"), (None, "null"), (None, "u")], key=str)
     assert sorted(map(tuple, once.collect()), key=str) == expected
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(expected + [(None, "u")], key=str)
+
+
+def test_partition_versions_supersede_without_deleting(spark, scratch):
+    from marketlens.sources.tables import publish_partitions, read_partitions
+
+    path = f"{scratch}/p"
+    assert read_partitions(spark, path, "k") is None
+    publish_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, "k")
+    publish_partitions(spark.createDataFrame([(2, "c")], "k int, v string"), path, "k")
+    assert sorted(map(tuple, read_partitions(spark, path, "k").select("k", "v").collect())) == [(1, "a"), (2, "c")]
+    assert [tuple(r) for r in read_partitions(spark, path, "k", values=[1, 3]).select("k", "v").collect()] == [(1, "a")]
