@@ -264,3 +264,24 @@ def order_matrix(activity: DataFrame, months: list[dt.date]) -> DataFrame:
     label = F.concat(F.lit("t"), F.col("month").cast("string"))
     values = [f"t{m.isoformat()}" for m in months]
     return a.withColumn("_col", label).groupBy("user_id", "cohort_month").pivot("_col", values).agg(F.first("amount"))
+
+
+def cohort_value_curve(activity: DataFrame) -> DataFrame:
+    """Cumulative revenue per cohort member k months after acquisition, for every k up to the
+    last observed month: the empirical lifetime-value curve of each cohort.
+
+    Built on the cohort retention grid (bounded by the calendar), so months without activity
+    carry the running total forward; the running sum is a window over one cohort's months.
+    """
+    cells = _with_cohort(activity).groupBy("cohort_month", "months_since").agg(F.sum("amount").alias("_revenue"))
+    grid = cohort_retention(activity).select("cohort_month", "months_since", "cohort_size")
+    j = grid.join(cells, ["cohort_month", "months_since"], "left")
+    running = Window.partitionBy("cohort_month").orderBy("months_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.coalesce(F.sum("_revenue").over(running), F.lit(0)).cast(MONEY_SUM)
+    return j.select(
+        "cohort_month",
+        "months_since",
+        "cohort_size",
+        total.alias("cumulative_revenue"),
+        (total.cast("double") / F.col("cohort_size")).alias("cumulative_revenue_per_member"),
+    )

@@ -141,13 +141,17 @@ def deliver_batches(
     send: Callable[[str], int],
     policy: RetryPolicy = RetryPolicy(),
     sleep: Callable[[float], None] = time.sleep,
+    max_senders: int | None = None,
 ) -> DataFrame:
     """Deliver every batch from the executors; one receipt row (batch_id, n_profiles, status,
     attempts) per batch. ``send`` must be picklable; it posts one body and returns the HTTP
-    status. Lazy: the batches are sent when the receipts are computed, so callers write the
-    receipts once. A failing batch fails the job."""
+    status. ``max_senders`` caps how many tasks post at once (the endpoint's rate limit).
+    Lazy: the batches are sent when the receipts are computed, so callers write the receipts
+    once. A failing batch fails the job."""
 
     ship_package(batches.sparkSession)
+    if max_senders:
+        batches = batches.repartition(max_senders)
 
     def run(frames):
         for pdf in frames:

@@ -268,3 +268,8 @@ def cohort_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of each cohort active k months after acquisition."""
     return co.cohort_retention(_activity(spark, tables_dir))
+
+
+def cohort_value_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative revenue per cohort member by months since acquisition."""
+    return co.cohort_value_curve(_activity(spark, tables_dir))
