@@ -150,9 +150,14 @@ def last_touch_attribution(touches: DataFrame, orders: DataFrame, lookback: dt.t
     An as-of join written as a union: touches and orders of a person are ordered by time (a
     touch before an order at the same instant) and every order takes the last touch seen so
     far with ``last(..., ignorenulls)``. Touches are matched on the stitched id, which is the
-    user id as text for known users. The window holds one person's touches and orders.
+    user id as text for known users. Touches are first restricted to people with an order, and
+    the window holds one such person's touches and orders.
     """
     ok = orders.where((F.col("status") == "received") & F.col("user_id").isNotNull())
+    buyers = ok.select(F.col("user_id").cast("string").alias("stitched_id")).distinct()
+    # Only people who ordered can receive credit, so anonymous visitors' touches (a shared
+    # kiosk browser among them) never reach the per-person window.
+    touches = touches.join(buyers, "stitched_id", "left_semi")
     touch = F.struct(
         F.col("event_time_utc").alias("touch_time"), "utm_source", "utm_medium", "utm_campaign", F.col("event_id").alias("touch_event_id")
     )
