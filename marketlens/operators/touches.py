@@ -10,7 +10,8 @@ step gathers a whole person x source group into one task. The rule only compares
 hour-truncated times, so within one (person, source, hour) bucket every hit but the first
 is a repeat, and the first hit of a bucket is a repeat exactly when the group's previous
 non-empty hour lies fewer than 24 hours back. Rows are ranked within their hour bucket, and
-the previous hour comes from the distinct buckets of the group (at most one row per hour).
+only the first row of each bucket (at most one per hour) is compared with the group's previous
+non-empty hour.
 """
 
 from __future__ import annotations
@@ -62,24 +63,24 @@ def touch_candidates(hits: DataFrame, stitching: DataFrame) -> DataFrame:
 def flag_repeats(rows: DataFrame, hours: int = REPEAT_HOURS) -> DataFrame:
     """Adds ``is_repeat`` per (stitched_id, utm_source) group ordered by time then event_id.
 
-    NULL ids and sources form groups of their own. Identical copies of a hit rank one after
-    the other, so only the first copy can be kept.
+    NULL ids and sources form groups of their own. Rows are ranked inside their
+    (person, source, hour) bucket; every row but the first is a repeat. The first rows - one
+    per non-empty hour of a group, a number bounded by the calendar - then take the previous
+    non-empty hour of their group with ``lag``, and are repeats when it lies fewer than
+    ``hours`` hour boundaries back. Identical copies of a hit rank one after the other, so only
+    the first copy can be kept.
     """
     group = ["stitched_id", "utm_source"]
     rows = rows.withColumn("_hour", hour_index("event_time_utc"))
     in_bucket = Window.partitionBy(*group, "_hour").orderBy("event_time_utc", "event_id")
     ranked = rows.withColumn("_rank", F.row_number().over(in_bucket))
-
-    buckets = rows.select(*group, "_hour").distinct()
+    later = ranked.where(F.col("_rank") > 1).withColumn("is_repeat", F.lit(True))
     by_hour = Window.partitionBy(*group).orderBy("_hour")
-    buckets = buckets.withColumn("_prev_hour", F.lag("_hour").over(by_hour))
-
-    cond = [ranked[c].eqNullSafe(buckets[c]) for c in group] + [ranked["_hour"] == buckets["_hour"]]
-    joined = ranked.join(buckets, cond, "inner").select(ranked["*"], buckets["_prev_hour"])
-    repeat = (F.col("_rank") > 1) | (
-        F.col("_prev_hour").isNotNull() & ((F.col("_hour") - F.col("_prev_hour")) < F.lit(hours))
+    prev_hour = F.lag("_hour").over(by_hour)
+    first = ranked.where(F.col("_rank") == 1).withColumn(
+        "is_repeat", F.coalesce((F.col("_hour") - prev_hour) < F.lit(hours), F.lit(False))
     )
-    return joined.withColumn("is_repeat", repeat).drop("_hour", "_rank", "_prev_hour")
+    return first.unionByName(later).drop("_hour", "_rank")
 
 
 def utm_touches(hits: DataFrame, stitching: DataFrame) -> DataFrame:
