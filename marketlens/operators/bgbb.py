@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import bgbb
+from marketlens.session import shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -88,10 +89,15 @@ def likelihood_grid(patterns: DataFrame, values=(0.5, 1.0, 2.0, 4.0)) -> DataFra
 
 
 class _Objective:
-    """Negative log-likelihood of cached patterns, evaluated a batch of points per Spark job."""
+    """Negative log-likelihood of the patterns, evaluated a batch of points per Spark job.
+
+    The pattern table is checkpointed to the shared folder once (it is small and read by every
+    evaluation), so a lost executor costs a re-read of that table, not a rerun of its lineage.
+    """
 
     def __init__(self, patterns: DataFrame):
-        self.patterns = patterns.select("x", "tx", "n", "count").cache()
+        shared_dir(patterns.sparkSession)
+        self.patterns = patterns.select("x", "tx", "n", "count").checkpoint(eager=True).cache()
         self.likelihood = _candidate_likelihood()
         self.jobs = 0
 
