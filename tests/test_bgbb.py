@@ -12,7 +12,7 @@ from marketlens.operators import bgbb as model
 
 P = (1.204, 0.750, 0.657, 2.783)
 # (x, tx, n): ln L, CE(5), DERT row tail, DERT with N = 6 (published parameters, r = 0.1)
-REFERENCE = {
+KNOWN_VALUES = {
     (0, 0, 6): (-1.167262, 0.072803, 0.114647, 0.114647),
     (1, 1, 6): (-2.288532, 0.085635, 0.134855, 0.134855),
     (3, 4, 6): (-5.059308, 1.034228, 1.628661, 1.628661),
@@ -38,8 +38,8 @@ def donor_patterns(spark):
     return spark.createDataFrame(rows, "x int, tx int, n int, count long")
 
 
-def test_reference_values(spark):
-    df = spark.createDataFrame(list(REFERENCE), "x int, tx int, n int").withColumn("lik", bgbb.log_likelihood("x", "tx", "n", *P))
+def test_known_values(spark):
+    df = spark.createDataFrame(list(KNOWN_VALUES), "x int, tx int, n int").withColumn("lik", bgbb.log_likelihood("x", "tx", "n", *P))
     out = df.select(
         "x", "tx", "n", "lik.log_likelihood",
         bgbb.expected_transactions("x", "tx", "n", *P, 5, lik=F.col("lik")),
@@ -47,7 +47,7 @@ def test_reference_values(spark):
         bgbb.residual_transactions("x", "tx", "n", *P, 0.1, F.lit(6), lik=F.col("lik")),
     ).collect()
     for r in out:
-        expected = REFERENCE[(r[0], r[1], r[2])]
+        expected = KNOWN_VALUES[(r[0], r[1], r[2])]
         for got, want in zip(r[3:], expected):
             assert got == pytest.approx(want, abs=2e-6)
 
