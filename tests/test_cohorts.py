@@ -59,3 +59,15 @@ def test_split_and_training_patterns(spark):
     assert actual == {1: 1, 2: 0, 4: 0, 9: 5}
     counts = co.pattern_counts(split)
     assert sum(x["count"] for x in counts.collect()) == 4
+
+
+def test_order_matrix_has_one_column_per_month(spark):
+    a = spark.createDataFrame(
+        [(1, m(1), Decimal("5"), 1), (1, m(3), None, 1), (2, m(2), Decimal("7"), 2)],
+        "user_id long, month date, amount decimal(28,2), n_orders long",
+    )
+    wide = co.order_matrix(a, [m(1), m(2), m(3)])
+    assert wide.columns == ["user_id", "cohort_month", "t2024-01-01", "t2024-02-01", "t2024-03-01"]
+    rows = {r.user_id: tuple(r)[1:] for r in wide.collect()}
+    assert rows[1] == (m(1), Decimal("5.00"), None, None)
+    assert rows[2] == (m(2), None, Decimal("7.00"), None)
