@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import epoch_ms_to_utc
 from marketlens.sources import feed
-from marketlens.sources.tables import upsert_by_key
+from marketlens.sources.tables import join_skipping_nulls, upsert_by_key
 
 EVENT_COLUMNS = ["event_id", "event_time", "visitor_id", "event_name", "page_url", "value", "source_key"]
 # Feed field -> warehouse column of the fields the events table keeps.
@@ -72,7 +72,7 @@ def latest_file_rows(events: DataFrame) -> DataFrame:
     The greatest key per id is a grouped maximum (map-side combined) joined back on the id.
     """
     latest = events.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.max("source_key").alias("_latest"))
-    keyed = events.join(latest, "event_id", "left")
+    keyed = join_skipping_nulls(events, latest, ["event_id"], "left")
     keep = F.col("event_id").isNull() | (F.col("source_key") == F.col("_latest"))
     return keyed.where(keep).select(*events.columns)
 

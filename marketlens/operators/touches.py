@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import hour_index, looks_like_utm, month_start, utm_fields
-from marketlens.sources.tables import upsert_by_key
+from marketlens.sources.tables import join_skipping_nulls, upsert_by_key
 
 TOUCH_COLUMNS = [
     "event_id",
@@ -49,7 +49,7 @@ def stitch_identity(hits: DataFrame, stitching: DataFrame) -> DataFrame:
     splitting of the hit side; the mapping side holds a handful of rows per visitor.
     """
     m = stitching.select("visitor_id", F.col("user_id").alias("_mapped_user"))
-    joined = hits.join(m, "visitor_id", "left")
+    joined = join_skipping_nulls(hits, m, ["visitor_id"], "left")
     return joined.withColumn("stitched_id", F.coalesce("_mapped_user", "visitor_id")).drop("_mapped_user")
 
 
@@ -95,9 +95,10 @@ def repeat_flags(hits: DataFrame, stitching: DataFrame) -> DataFrame:
     return flagged.select("event_id", "stitched_id", "event_time_utc", "utm_source", "is_repeat")
 
 
-def newest_touch_time(target: DataFrame) -> dt.datetime | None:
-    """Latest event time in a touches table (one scalar aggregate), None when empty."""
-    return target.agg(F.max("event_time_utc")).first()[0]
+def newest_touch_micros(target: DataFrame) -> int | None:
+    """Latest event time in a touches table as epoch microseconds (one scalar aggregate), None
+    when empty. Carrying microseconds keeps the bound exact whatever the driver's time zone."""
+    return target.agg(F.unix_micros(F.max("event_time_utc"))).first()[0]
 
 
 def incremental_touches(
@@ -114,14 +115,15 @@ def incremental_touches(
     the 24 hours before the bound for comparison only; an empty target means a full load.
     The increment replaces target rows with the same event_id.
     """
-    newest = newest_touch_time(target)
+    newest = newest_touch_micros(target)
     if newest is None:
         return utm_touches(hits, stitching)
-    bound = newest - lookback
-    read_from = bound - dt.timedelta(hours=REPEAT_HOURS) if with_context else bound
-    recent = hits.where(F.col("event_time_utc") > F.lit(read_from))
+    bound_us = newest - int(lookback / dt.timedelta(microseconds=1))
+    read_from_us = bound_us - (REPEAT_HOURS * 3600 * 1_000_000 if with_context else 0)
+    bound, read_from = F.timestamp_micros(F.lit(bound_us)), F.timestamp_micros(F.lit(read_from_us))
+    recent = hits.where(F.col("event_time_utc") > read_from)
     flagged = flag_repeats(touch_candidates(recent, stitching))
-    increment = flagged.where(~F.col("is_repeat") & (F.col("event_time_utc") > F.lit(bound))).select(*TOUCH_COLUMNS)
+    increment = flagged.where(~F.col("is_repeat") & (F.col("event_time_utc") > bound)).select(*TOUCH_COLUMNS)
     return upsert_by_key(target.select(*TOUCH_COLUMNS), increment, ["event_id"])
 
 

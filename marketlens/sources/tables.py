@@ -14,6 +14,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v"
 
@@ -86,7 +87,7 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     equality), exactly like ``DELETE ... WHERE key IN (updates)`` followed by ``INSERT``.
     Both sides shuffle once on the key; applying the same updates twice gives the same rows.
     """
-    kept = target.join(updates.select(*keys), keys, "left_anti")
+    kept = join_skipping_nulls(target, updates.select(*keys), keys, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
 
@@ -157,3 +158,24 @@ def read_partitions(spark: SparkSession, table_path: str, column: str, values=No
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(*paths).drop(VERSION_COLUMN)
+
+
+def join_skipping_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """``left.join(right, keys, how)`` for left, left-anti and left-semi joins, with rows whose
+    key is NULL kept out of the shuffle.
+
+    A NULL key never matches, and all NULL keys would hash to one shuffle partition (guest
+    orders or events without an id can be a large share of a table), so those rows bypass the
+    join: a left join passes them on with NULL right-hand columns, an anti join passes them on
+    unchanged, and a semi join drops them.
+    """
+    if how not in ("left", "left_anti", "left_semi"):
+        raise ValueError("how must be 'left', 'left_anti' or 'left_semi'")
+    has_key = F.lit(True)
+    for k in keys:
+        has_key = has_key & F.col(k).isNotNull()
+    joined = left.where(has_key).join(right, keys, how)
+    if how == "left_semi":
+        return joined
+    rest = left.where(~has_key)
+    return joined.unionByName(rest, allowMissingColumns=(how == "left"))
