@@ -25,6 +25,18 @@ from marketlens.session import shared_dir
 log = logging.getLogger(__name__)
 
 PARAMS = ("alpha", "beta", "gamma", "delta")
+MAX_PATTERN_PARTITIONS = 64
+
+
+def spread(patterns: DataFrame) -> DataFrame:
+    """Round-robin a pattern table over up to ``MAX_PATTERN_PARTITIONS`` partitions.
+
+    Pattern tables come out of aggregations that adaptive execution coalesces into one
+    partition (they are small), which would run every per-pattern likelihood loop in a single
+    task. The table is bounded by the calendar, so this shuffle is cheap.
+    """
+    n = min(patterns.sparkSession.sparkContext.defaultParallelism, MAX_PATTERN_PARTITIONS)
+    return patterns.repartition(max(n, 1))
 
 
 @dataclass(frozen=True)
@@ -85,7 +97,7 @@ def neg_log_likelihoods(patterns: DataFrame, candidates, likelihood: F.Column |
 def likelihood_grid(patterns: DataFrame, values=(0.5, 1.0, 2.0, 4.0)) -> DataFrame:
     """Negative log-likelihood at every combination of the values for the four parameters."""
     grid = list(itertools.product(values, repeat=4))
-    return neg_log_likelihoods(patterns, grid).drop("cid")
+    return neg_log_likelihoods(spread(patterns), grid).drop("cid")
 
 
 class _Objective:
@@ -97,7 +109,7 @@ class _Objective:
 
     def __init__(self, patterns: DataFrame):
         shared_dir(patterns.sparkSession)
-        self.patterns = patterns.select("x", "tx", "n", "count").checkpoint(eager=True).cache()
+        self.patterns = spread(patterns.select("x", "tx", "n", "count")).checkpoint(eager=True).cache()
         self.likelihood = _candidate_likelihood()
         self.jobs = 0
 
@@ -292,7 +304,7 @@ def score_patterns(
     subset of the patterns); ``tail='row'`` uses each row's own n.
     """
     a = params.as_tuple()
-    out = patterns.withColumn("_lik", bgbb.log_likelihood("x", "tx", "n", *a))
+    out = spread(patterns).withColumn("_lik", bgbb.log_likelihood("x", "tx", "n", *a))
     if horizon is not None:
         out = out.withColumn("ce", bgbb.expected_transactions("x", "tx", "n", *a, horizon, lik=F.col("_lik")))
     if rate is not None:

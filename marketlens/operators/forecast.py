@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.bgbb import BgbbParams, score_patterns
+from marketlens.operators.bgbb import BgbbParams, score_patterns, spread
 from marketlens.functions import bgbb
 
 PATTERN = ["x", "tx", "n"]
@@ -60,7 +60,7 @@ def revenue_by_horizon(users: DataFrame, amounts: DataFrame, params: BgbbParams,
         .where(F.col("_amount").isNotNull())
     )
     a = params.as_tuple()
-    expanded = per_pattern.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    expanded = spread(per_pattern).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     expanded = expanded.withColumn("_lik", bgbb.log_likelihood("x", "tx", "n", *a))
     ce = bgbb.expected_transactions("x", "tx", "n", *a, F.col("h"), lik=F.col("_lik"))
     sums = expanded.groupBy("h").agg(F.sum(ce * F.col("_amount")).alias("rev_pred_cuml"))
