@@ -1,4 +1,5 @@
-"""Property tests: UTM parsing, the UTM filter and repeat detection against plain-Python definitions."""
+"""Property tests against plain-Python definitions: UTM parsing and filter, repeat detection,
+and the set-based feed upsert."""
 
 from __future__ import annotations
 
@@ -8,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from marketlens.functions import columns as C
+from marketlens.operators import ingest
 from marketlens.operators.touches import flag_repeats
 
 PIECES = ["utm_source=", "utm_medium=", "UTM_SOURCE=", "x_utm_source=", "&", "=", "a", "é", "%20", "utm", "_", "b&c"]
@@ -91,3 +93,34 @@ def test_bucketed_repeat_flags_equal_whole_group_definition(spark, rows):
         (tuple(r) for r in flag_repeats(df).select("event_id", "stitched_id", "utm_source", "is_repeat").collect()), key=str
     )
     assert got == brute_flags(rows)
+
+
+@st.composite
+def feed_files(draw):
+    n_files = draw(st.integers(min_value=1, max_value=5))
+    files = {}
+    for f in range(n_files):
+        ids = draw(st.lists(st.sampled_from(["a", "b", "c", "d", None]), min_size=0, max_size=6))
+        files[f"landing/f{f}.gz"] = ids
+    target = draw(st.lists(st.sampled_from(["a", "b", "e", None]), max_size=4))
+    return target, files
+
+
+def sequential_load(target, files):
+    """Files one at a time in key order: delete rows whose id occurs in the file, insert its rows."""
+    rows = [(i, "old") for i in target]
+    for key in sorted(files):
+        ids = {i for i in files[key] if i is not None}
+        rows = [r for r in rows if r[0] is None or r[0] not in ids] + [(i, key) for i in files[key]]
+    return sorted(rows, key=str)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(feed_files())
+def test_set_based_feed_upsert_equals_file_by_file_load(spark, case):
+    target, files = case
+    schema = "event_id string, event_time timestamp, visitor_id string, event_name string, page_url string, value double, source_key string"
+    t = spark.createDataFrame([(i, None, None, None, None, None, "old") for i in target], schema)
+    new = spark.createDataFrame([(i, None, None, None, None, None, k) for k, ids in files.items() for i in ids], schema)
+    got = sorted(((r.event_id, r.source_key) for r in ingest.apply_feed_files(t, new).collect()), key=str)
+    assert got == sequential_load(target, files)
