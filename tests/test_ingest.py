@@ -27,6 +27,7 @@ def lines_df(spark, files):
 
 
 def test_parsing_rules(spark):
+    # made-up feed lines, including deliberately blank and corrupted ones
     texts = [
         line("a", value=1.5, consent=True, device={"os": "ios", "app_version": "4.1"}, extra=1),
         json.dumps({"event_uid": "b", "eventtime": "1720417833490", "event_name": "Café ☕"}),
@@ -49,6 +50,7 @@ def test_parsing_rules(spark):
 
 
 def test_later_file_replaces_ids_and_keeps_its_duplicates(spark):
+    # made-up feed files
     df = lines_df(spark, {"landing/f1.json.gz": [line("1"), line("2"), line("2"), line(None)], "landing/f2.json.gz": [line("1", value=9.0)]})
     events = ingest.normalize_feed_events(feed.read_event_feed(df))
     empty = spark.createDataFrame([], plans.EVENTS_SCHEMA)
@@ -70,6 +72,7 @@ def test_cursor_and_unloaded_files(spark):
 
 
 def test_load_publishes_then_records_and_replays_idempotently(spark, scratch, tmp_path):
+    # made-up feed files; the second holds a deliberately cut-off line
     df = lines_df(spark, {"landing/a.gz": [line("1")], "landing/b.gz": [line("1", value=2.0), "{bad"]})
     tables = tmp_path / "tables"
     df.write.parquet(str(tables / "feed_lines.parquet"))
@@ -131,6 +134,7 @@ def test_loading_landed_files_twice_changes_nothing(spark, scratch):
 
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
+    # made-up feed files; "{cut" is a deliberately corrupted line
     for name, texts in {"a.json.gz": [line("1"), line("2")], "b.json.gz": [line("1", value=5.0), "{cut"]}.items():
         with gzip.open(os.path.join(landing, name), "wt", encoding="utf-8") as fh:
             fh.write("\n".join(texts) + "\n")
