@@ -20,6 +20,7 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def profile(uid, key, name="Ann"):
+    """A made-up profile row (name and e-mail are invented for the test)."""
     return (uid, name, f"u{uid}@example.org", T0, "t", 1, None, 1.0, None, 2.0, None, T0, key)
 
 
