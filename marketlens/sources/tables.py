@@ -120,6 +120,8 @@ def publish_partitions(df: DataFrame, table_path: str, column: str) -> list[str]
         if not fs.rename(st.getPath(), final):
             raise RuntimeError(f"could not publish {st.getPath()} as {final}")
         published.append(final.toString())
+    # The staging folder was created by this call and now holds only the writer's marker file.
+    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return published
 
 
@@ -131,10 +133,15 @@ def latest_partition_paths(spark: SparkSession, table_path: str, column: str, va
         return []
     jvm = spark.sparkContext._jvm
     if values is None:
-        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
-        names = [n for n in names if n.startswith(f"{column}=")]
-    else:
-        names = [f"{column}={v}" for v in values]
+        # One listing for the whole table: every version folder of every partition.
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{column}=*/{VERSION_COLUMN}=*")
+        newest: dict[str, str] = {}
+        for st in fs.globStatus(pattern) or []:
+            part, version = st.getPath().getParent().getName(), st.getPath().getName()
+            if version > newest.get(part, ""):
+                newest[part] = version
+        return [f"{table_path}/{part}/{version}" for part, version in sorted(newest.items())]
+    names = [f"{column}={v}" for v in values]
     paths = []
     for name in names:
         folder = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}")
