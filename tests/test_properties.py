@@ -1,15 +1,17 @@
 """Property tests against plain-Python definitions: UTM parsing and filter, repeat detection,
-and the set-based feed upsert."""
+the set-based feed upsert, and the batching of profile payloads."""
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from marketlens.functions import columns as C
 from marketlens.operators import ingest
+from marketlens.operators.profiles import batch_payloads
 from marketlens.operators.touches import flag_repeats
 
 PIECES = ["utm_source=", "utm_medium=", "UTM_SOURCE=", "x_utm_source=", "&", "=", "a", "é", "%20", "utm", "_", "b&c"]
@@ -124,3 +126,17 @@ def test_set_based_feed_upsert_equals_file_by_file_load(spark, case):
     new = spark.createDataFrame([(i, None, None, None, None, None, k) for k, ids in files.items() for i in ids], schema)
     got = sorted(((r.event_id, r.source_key) for r in ingest.apply_feed_files(t, new).collect()), key=str)
     assert got == sequential_load(target, files)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.one_of(st.none(), st.integers(min_value=1, max_value=300)), min_size=1, max_size=400),
+    st.integers(min_value=1, max_value=40),
+)
+def test_batches_hold_every_user_once_within_size(spark, user_ids, size):
+    rows = spark.createDataFrame([(u, json.dumps({"id": u})) for u in user_ids], "user_id long, payload string")
+    batches = batch_payloads(rows, size=size).collect()
+    ids = [item["id"] for b in batches for item in json.loads(b.body)]
+    assert sorted(ids) == sorted({u for u in user_ids if u is not None})
+    assert all(1 <= b.n_profiles <= size for b in batches)
+    assert len({b.batch_id for b in batches}) == len(batches)
