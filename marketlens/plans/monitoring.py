@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,8 @@ from marketlens.operators import monitoring as mon
 from marketlens.session import utc_session
 from marketlens.sources.tables import publish, read_table
 
+log = logging.getLogger(__name__)
+
 JOB_ID = 70101
 NOW = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -35,13 +38,19 @@ def latest_scheduled_run(spark: SparkSession, tables_dir: str, job_id: int = JOB
 
 
 def flatten_run_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per model execution from every run's latest models document."""
-    return mon.flatten_models(_artifacts(spark, tables_dir))
+    """One row per model execution from every run's latest models document; documents with
+    null or unparseable data give no rows and are counted in the log."""
+    artifacts = _artifacts(spark, tables_dir)
+    log.info("skipped %d models documents without data", mon.skipped_documents(artifacts, "models"))
+    return mon.flatten_models(artifacts)
 
 
 def flatten_run_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per data-test result from every run's latest tests document."""
-    return mon.flatten_tests(_artifacts(spark, tables_dir))
+    """One row per data-test result from every run's latest tests document; documents with
+    null or unparseable data give no rows and are counted in the log."""
+    artifacts = _artifacts(spark, tables_dir)
+    log.info("skipped %d tests documents without data", mon.skipped_documents(artifacts, "tests"))
+    return mon.flatten_tests(artifacts)
 
 
 def classify_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
