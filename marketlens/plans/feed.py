@@ -57,9 +57,13 @@ def list_unloaded_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.unloaded_files(lines, ingest.load_cursor(_ledger(spark, tables_dir)))
 
 
-def read_event_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed event records of every landed line that is one JSON object."""
-    return feed.read_event_feed(_lines(spark, tables_dir))
+def read_event_feed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed event records of every landed line that is one JSON object; lines that are not
+    are published to ``quarantine_path`` (one partition per feed file) when it is given."""
+    classified = feed.classify_lines(_lines(spark, tables_dir))
+    if quarantine_path:
+        publish_partitions(feed.quarantined(classified), quarantine_path, "object_key")
+    return feed.parsed_events(classified)
 
 
 def normalize_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -144,3 +144,14 @@ def test_loading_landed_files_twice_changes_nothing(spark, scratch):
     again = sorted((r.event_id, r.source_key, r.value) for r in plans.load_event_files(spark, landing, *out).collect())
     assert again == first
     assert read_partitions(spark, f"{scratch}/quarantine", "object_key").count() == 1
+
+
+def test_reading_the_feed_can_write_its_quarantine(spark, scratch, tmp_path):
+    # made-up feed file with one deliberately cut-off line
+    df = lines_df(spark, {"landing/a.gz": [line("1"), '{"event_uid": "2"']})
+    tables = tmp_path / "tables"
+    df.write.parquet(str(tables / "feed_lines.parquet"))
+    events = plans.read_event_feed(spark, str(tables), quarantine_path=f"{scratch}/q")
+    assert [r.event_uid for r in events.collect()] == ["1"]
+    bad = read_partitions(spark, f"{scratch}/q", "object_key").collect()
+    assert [(r.object_key, r.line_no) for r in bad] == [("landing/a.gz", 2)]
