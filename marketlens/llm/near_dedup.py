@@ -105,7 +105,8 @@ def _confirm(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Dat
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = stage(pairs.distinct(), "candidates")
     ids = stage(pairs.select("a").union(pairs.select("b")).distinct().toDF("row"), "candidate-ids")
-    texts = stage(rows.join(ids, "row", "left_semi"), "candidate-texts")
+    # Merged at every size: broadcasting the ids would stop working as they grow.
+    texts = stage(rows.join(ids.hint("merge"), "row", "left_semi"), "candidate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return stage(both.mapInPandas(lambda x: _confirmed(x, words, percent), "a long, b long"), "links")
 
