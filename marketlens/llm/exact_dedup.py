@@ -61,7 +61,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         going_on = members.where("NOT ended").select("row", F.col("keep_row").alias("group"))
         if going_on.isEmpty():
             break
-        texts = texts.drop("group").join(going_on, "row")
+        # Merged at every size: broadcasting the survivors would stop working as they grow.
+        texts = texts.drop("group").join(going_on.hint("merge"), "row")
         if start == 0:
             texts = stage(texts, "radix-texts")
         start, width = start + width, min(width * 16, LONGEST_STRETCH)
