@@ -12,12 +12,14 @@ full sets of shingles.
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, stage, with_row_key
@@ -74,18 +76,19 @@ def paths(tokens: np.ndarray) -> np.ndarray:
 
 
 def _sketches(batches: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
-    place = np.uint64(1) << np.arange(TOKENS, dtype=np.uint64)
+    place = np.arange(0, 64, 4, dtype=np.uint64)
     for batch in batches:
         out = []
         for row, text in zip(batch["row"], batch["text"]):
             shingles = shingle_set(text, words)
             if len(shingles):
                 tokens = minwise_tokens(shingles)
-                bits = ((_mix(tokens) & np.uint64(1)) * place).sum(dtype=np.uint64).astype(np.int64)
+                digits = (_mix(tokens) & np.uint64(15)).reshape(-1, 16) << place
+                bits = digits.sum(axis=1, dtype=np.uint64).astype(np.int64)
                 same = xxhash.xxh3_128_digest(shingles.tobytes())
                 out.append((row, len(shingles), same, bits, paths(tokens).astype(np.int64).ravel()))
             else:
-                out.append((row, 0, None, 0, None))
+                out.append((row, 0, None, None, None))
         yield pd.DataFrame(out, columns=["row", "size", "same", "bits", "paths"])
 
 
@@ -101,12 +104,24 @@ def _confirmed(batches: Iterable[pd.DataFrame], words: int, percent: int) -> Ite
         yield batch.loc[good, ["a", "b"]]
 
 
-def _confirm(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
+def _differing(a: str, b: str) -> Column:
+    """In how many of their four-bit digits two sketches differ."""
+
+    def digits(i: int) -> Column:
+        x = F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return reduce(operator.add, map(digits, range(TOKENS // 16)))
+
+
+def _confirm(pairs: DataFrame, rows: DataFrame, words: int, percent: int, first: bool) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = stage(pairs.distinct(), "candidates")
     ids = stage(pairs.select("a").union(pairs.select("b")).distinct().toDF("row"), "candidate-ids")
-    # Merged at every size: broadcasting the ids would stop working as they grow.
-    texts = stage(rows.join(ids.hint("merge"), "row", "left_semi"), "candidate-texts")
+    # The first candidates are a share of the corpus, so they are merged at every size.
+    texts = stage(rows.join(ids.hint("merge") if first else ids, "row", "left_semi"), "candidate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return stage(both.mapInPandas(lambda x: _confirmed(x, words, percent), "a long, b long"), "links")
 
@@ -134,8 +149,10 @@ def _links(rows: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
     # Sets that stay in many large nodes lie in the middle of their group: they lead.
     central = nodes.where(F.col("members") > SMALL_NODE).groupBy("row").agg(F.count("*").alias("central"))
     nodes = stage(nodes.join(central, "row", "left").fillna(0, ["central"]), "nodes")
-    differ = (1 - percent / 100) / 2
-    most = math.floor(TOKENS * differ + 5 * math.sqrt(TOKENS * differ * (1 - differ))) + 1
+    # Four bits of each minwise token differ for 15 of 16 tokens that do. A pair at the threshold
+    # differs in more than ``most`` of them once in 30,000 times.
+    differ = (1 - percent / 100) * 15 / 16
+    most = math.floor(TOKENS * differ + 4 * math.sqrt(TOKENS * differ * (1 - differ))) + 1
     leaders, links, found = 1, None, None
     while True:
         state = nodes.withColumn("component", F.col("row"))
@@ -164,9 +181,9 @@ def _links(rows: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
         pairs = state.join(chosen, "node").where(
             (F.col("component") != F.col("leader_component"))
             & (100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size"))
-            & (F.bit_count(F.col("bits").bitwiseXOR(F.col("leader_bits"))) <= most)
+            & (_differing("bits", "leader_bits") <= most)
         )
-        new = _confirm(pairs.select(F.least("row", "leader_row").alias("a"), F.greatest("row", "leader_row").alias("b")), rows, words, percent)
+        new = _confirm(pairs.select(F.least("row", "leader_row").alias("a"), F.greatest("row", "leader_row").alias("b")), rows, words, percent, leaders == 1)
         if not new.isEmpty():
             links = new if links is None else links.unionByName(new)
             found = stage(components(links), "components")
@@ -188,7 +205,7 @@ def near_duplicates(
     ship_package(docs.sparkSession)
     docs, row = with_row_key(docs, id_col)
     rows = docs.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
-    schema = "row long, size long, same binary, bits long, paths array<long>"
+    schema = "row long, size long, same binary, bits array<long>, paths array<long>"
     sketches = stage(rows.mapInPandas(lambda x: _sketches(x, words), schema), "sketches")
     # Documents with equal sets count as one from here on.
     sets = sketches.where("same IS NOT NULL").groupBy("same").agg(F.min("row").alias("set"), F.count("*").alias("n"))
