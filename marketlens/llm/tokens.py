@@ -8,6 +8,8 @@ from collections.abc import Iterable
 import numpy as np
 
 WORDS_KEPT = 1_000_000
+WORDS_AT_ONCE = 1000
+MARK = "\x01"
 
 
 class WordTokenizer:
@@ -22,6 +24,23 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
+        mark = self._tokenizer.encode(MARK, add_special_tokens=False).ids
+        self._mark = mark[0] if len(mark) == 1 else None
+
+    def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, encoding many as one text with a mark after each."""
+        alone = words if self._mark is None else [w for w in words if MARK in w]
+        self._known.update((word, ids.tobytes()) for word, ids in zip(alone, self._encode_each(alone)))
+        words = [w for w in words if w not in self._known]
+        groups = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        texts = ["".join(f"{word} {MARK} " for word in group) for group in groups]
+        for group, ids in zip(groups, self._encode_each(texts)):
+            ends, data = (np.flatnonzero(ids == self._mark) * 4).tolist(), ids.tobytes()
+            starts = [0, *[end + 4 for end in ends]]
+            self._known.update((word, data[a:b]) for word, a, b in zip(group, starts, ends))
 
     def encode(self, texts: Iterable[str | None], end: int | None = None) -> list[np.ndarray]:
         """Ids (uint32) of each text, followed by ``end`` when given; NULL counts as empty."""
@@ -29,11 +48,7 @@ class WordTokenizer:
         words = [(text or "").replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > WORDS_KEPT:
             self._known.clear()
-        new = list(set().union(*words).difference(self._known))
-        for i in range(0, len(new), 50_000):
-            part = new[i : i + 50_000]
-            found = self._tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self._known.update((word, np.array(x.ids, "<u4").tobytes()) for word, x in zip(part, found))
+        self._learn(list(set().union(*words).difference(self._known)))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, w)) + last, "<u4") for w in words]
 
 

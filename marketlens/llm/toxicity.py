@@ -111,6 +111,17 @@ class _Hits(dict):
         return found
 
 
+_KEPT: dict[tuple[str, ...], _Hits] = {}
+
+
+def _hits(lexicon: tuple[str, ...]) -> _Hits:
+    """The matches of a lexicon, kept for later tasks of the same worker."""
+    if lexicon not in _KEPT:
+        _KEPT.clear()
+        _KEPT[lexicon] = _Hits(Lexicon(lexicon))
+    return _KEPT[lexicon]
+
+
 def _quoted(words: list[str], at: int) -> bool:
     """Whether a quotation opens at or shortly before a word and closes at or after it."""
     before, after = words[max(at - WINDOW, 0) : at + 1], words[at : at + WINDOW + 1]
@@ -198,13 +209,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     sample = stage(known.orderBy(F.xxhash64("id"), "id").limit(LABELLED_DOCS), "label-sample")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     labelled = stage(texts.join(F.broadcast(sample), "id").select("text", F.col("toxic").cast("int").alias("toxic")), "labelled")
-    lexicon = learn_lexicon(labelled)
-
-    def hits() -> _Hits:
-        return _Hits(Lexicon(lexicon))
+    lexicon = tuple(learn_lexicon(labelled))
 
     def examples(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = hits()
+        seen = _hits(lexicon)
         for batch in batches:
             yield pd.DataFrame({"x": [features(t, seen) for t in batch["text"]], "toxic": batch["toxic"]})
 
@@ -215,7 +223,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
 
     @F.pandas_udf("double")
     def score(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        seen = hits()
+        seen = _hits(lexicon)
         for part in parts:
             x = np.array([features(t, seen) for t in part]).reshape(len(part), 4)
             yield pd.Series(np.zeros(len(part)) if weights is None else 1 / (1 + np.exp(-weights[0] - x @ weights[1:])))

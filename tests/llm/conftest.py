@@ -23,7 +23,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     near = base.split()
     near[30] = "changed"
     rows = [(1, None), (2, ""), (3, "   \n "), (4, base), (5, base.upper().replace("É", "é")), (6, " ".join(near)), (7, long), (8, long + " end")]
-    rows += [(9, "Ünï  çode　\t日本語 😀 <|endoftext|> it's  \n \n x"), (10, "a" * 5000), (11, "one"), (12, "ONE"), (13, "\0 nul  "), (14, base[:300])]
+    rows += [(9, "Ünï  çode　\t日本語 😀 <|endoftext|> it's  \n \n x"), (10, "a" * 5000), (11, "one"), (12, "ONE"), (13, "\0 nul \x01 a\x01b  "), (14, base[:300])]
     rows += [(i, text(rng.randint(1, 200))) for i in range(20, 40)]
     return rows
 
