@@ -156,7 +156,13 @@ def last_touch_attribution(touches: DataFrame, orders: DataFrame, lookback: dt.t
     user id as text for known users. Touches are first restricted to people with an order, and
     the window holds one such person's touches and orders.
     """
-    ok = orders.where((F.col("status") == "received") & F.col("user_id").isNotNull())
+    # A re-delivered order counts once, by the rule of ``cohorts.collapse_orders``.
+    ok = (
+        orders.where(F.col("status") == "received")
+        .groupBy("order_id")
+        .agg(F.max("user_id").alias("user_id"), F.min("submitted_at_utc").alias("submitted_at_utc"), F.max("amount").alias("amount"))
+        .where(F.col("user_id").isNotNull())
+    )
     buyers = ok.select(F.col("user_id").cast("string").alias("stitched_id")).distinct()
     # Only people who ordered can receive credit, so anonymous visitors' touches (a shared
     # kiosk browser among them) never reach the per-person window.

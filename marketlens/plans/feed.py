@@ -129,7 +129,6 @@ def load_feed_lines(
     if target is None:
         target = spark.createDataFrame([], EVENTS_SCHEMA)
     events, bad, files = ingest_feed(lines, ledger, target)
-    files = files.persist()
     if files.isEmpty():
         return target
     publish_partitions(bad, quarantine_path, "object_key")

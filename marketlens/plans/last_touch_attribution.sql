@@ -32,6 +32,7 @@ SELECT o.order_id, o.user_id, o.submitted_at_utc, o.amount,
        CASE WHEN t.event_time_utc >= o.submitted_at_utc - INTERVAL 30 DAY THEN t.utm_medium END AS utm_medium,
        CASE WHEN t.event_time_utc >= o.submitted_at_utc - INTERVAL 30 DAY THEN t.utm_campaign END AS utm_campaign,
        CASE WHEN t.event_time_utc >= o.submitted_at_utc - INTERVAL 30 DAY THEN t.event_time_utc END AS touch_time
-FROM (SELECT * FROM shop_orders WHERE status = 'received' AND user_id IS NOT NULL) o
+FROM (SELECT order_id, max(user_id) AS user_id, min(submitted_at_utc) AS submitted_at_utc, max(amount) AS amount
+      FROM shop_orders WHERE status = 'received' GROUP BY order_id HAVING max(user_id) IS NOT NULL) o
 ASOF LEFT JOIN (SELECT * FROM touches WHERE stitched_id IS NOT NULL) t
   ON CAST(o.user_id AS VARCHAR) = t.stitched_id AND o.submitted_at_utc >= t.event_time_utc

@@ -19,8 +19,8 @@ from marketlens.operators import bgbb as model
 from marketlens.operators import cohorts as co
 from marketlens.operators import forecast as fc
 from marketlens.operators.bgbb import BgbbParams
-from marketlens.session import utc_session
-from marketlens.sources.tables import publish, read_table
+from marketlens.session import fresh_dir, utc_session
+from marketlens.sources.tables import publish, read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +42,7 @@ def _activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _split(spark, tables_dir, first_cohort=FIRST_COHORT, holdout=HOLDOUT, as_of=None):
-    # The activity feeds both the month dimension and the split; persisting it reads the
-    # orders once instead of twice.
-    activity = _activity(spark, tables_dir).persist()
+    activity = _activity(spark, tables_dir)
     roles = co.split_periods(co.period_index(activity), first_cohort, holdout, as_of)
     return activity, roles, co.train_test_split(activity, roles)
 
@@ -71,7 +69,7 @@ def user_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide customer x month spend matrix (one column per observed month) with the cohort."""
-    activity = _activity(spark, tables_dir).cache()
+    activity = _activity(spark, tables_dir)
     months = [r["month"] for r in co.period_index(activity).orderBy("month").collect()]
     return co.order_matrix(activity, months)
 
@@ -208,15 +206,13 @@ def clv_backtest(
 ) -> DataFrame:
     """Fit the model on training months and compare its monthly forecast with the holdout.
 
-    The fitted parameters and whether the search converged are logged and, with
-    ``params_target``, published as a one-row table.
+    The fitted parameters and whether the search converged are logged and published as a one-row
+    table at ``params_target`` (by default a fresh folder in the shared one).
     """
     _, roles, split = _split(spark, tables_dir, first_cohort, holdout, as_of)
-    split = split.persist()
     result = model.fit(co.pattern_counts(split))
     log.info("clv_backtest fit %s converged=%s", result.params, result.converged)
-    if params_target:
-        publish(model.fit_result_frame(spark, result), params_target)
+    publish(model.fit_result_frame(spark, result), params_target or fresh_dir(spark, "clv-parameters"))
     by_h = fc.revenue_by_horizon(co.training_users(split), co.expected_amounts(split), result.params, holdout)
     return fc.forecast_vs_actual(by_h, fc.actual_revenue_by_month(split, roles))
 
@@ -242,7 +238,7 @@ def customer_lifetime_scores(
 ) -> DataFrame:
     """Expected purchases over ``horizon`` months and residual lifetime value of every customer,
     from a model fitted on the full purchase history; publishes scores and parameters."""
-    users = lifetime_users(_activity(spark, tables_dir).persist()).persist()
+    users = lifetime_users(_activity(spark, tables_dir))
     counts = users.groupBy("x", "tx", "n").agg(F.count(F.lit(1)).alias("count"))
     result = model.fit(counts)
     log.info("customer_lifetime_scores fit %s converged=%s", result.params, result.converged)
@@ -253,11 +249,8 @@ def customer_lifetime_scores(
         "user_id", "x", "tx", "n", "expected_transactions", "dert", "expected_amount",
         F.col("residual_value").alias("clv"),
     )
-    if target:
-        publish(out, target)
-    if params_target:
-        publish(model.fit_result_frame(spark, result), params_target)
-    return out
+    publish(model.fit_result_frame(spark, result), params_target or fresh_dir(spark, "clv-parameters"))
+    return replace_table(out, target, "clv-scores")
 
 
 def cohort_revenue_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import monitoring as mon
 from marketlens.session import utc_session
-from marketlens.sources.tables import publish, read_table
+from marketlens.sources.tables import read_table, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -61,23 +61,19 @@ def classify_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_details(
     spark: SparkSession, tables_dir: str, job_id: int = JOB_ID, run_id: int | None = None, now: dt.datetime = NOW, target: str | None = None
 ) -> DataFrame:
-    """Model status and timings of the reported run; replaces ``target`` when given."""
+    """Model status and timings of the reported run; replaces ``target``."""
     run = mon.latest_scheduled_run(_runs(spark, tables_dir), job_id, run_id)
     out = mon.run_details(run, mon.flatten_models(_artifacts(spark, tables_dir)), now)
-    if target:
-        publish(out, target)
-    return out
+    return replace_table(out, target, "run-details")
 
 
 def run_test_results(
     spark: SparkSession, tables_dir: str, job_id: int = JOB_ID, run_id: int | None = None, now: dt.datetime = NOW, target: str | None = None
 ) -> DataFrame:
-    """Data-test outcomes of the reported run; replaces ``target`` when given."""
+    """Data-test outcomes of the reported run; replaces ``target``."""
     run = mon.latest_scheduled_run(_runs(spark, tables_dir), job_id, run_id)
     out = mon.run_test_results(run, mon.flatten_tests(_artifacts(spark, tables_dir)), now)
-    if target:
-        publish(out, target)
-    return out
+    return replace_table(out, target, "run-test-results")
 
 
 def run_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

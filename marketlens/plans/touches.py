@@ -10,7 +10,7 @@ from marketlens.functions.columns import query_param
 UTM_REPORT_ORDER = ("source", "medium", "campaign", "content", "term")
 from marketlens.operators import touches as tc
 from marketlens.session import utc_session
-from marketlens.sources.tables import publish, read_published, read_table, upsert_by_key
+from marketlens.sources.tables import publish, read_published, read_table, replace_table, upsert_by_key
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -45,12 +45,10 @@ def drop_repeat_utm_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def utm_touches(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Campaign touches; replaces the touches table at ``target`` when given."""
+    """Campaign touches; replaces the touches table at ``target``."""
     hits, stitching = _hits(spark, tables_dir)
     out = tc.utm_touches(hits, stitching)
-    if target:
-        publish(out, target)
-    return out
+    return replace_table(out, target, "utm-touches")
 
 
 def touches_by_source_month(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,12 +36,12 @@ PARSED_COLUMNS = [
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``is_blank``, ``is_bad`` and the parsed struct ``_ev`` to raw feed lines
     (object_key, last_modified_utc, line_no, line)."""
-    parsed = F.from_json("line", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    parsed = F.from_json("line", _TEXT_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false"})
     blank = F.col("line").rlike(r"^\s*$")
     out = lines.withColumn("is_blank", blank).withColumn("_ev", F.when(~blank, parsed))
-    bad = ~F.col("is_blank") & (
-        F.col("_ev").isNull() | F.col(f"_ev.{CORRUPT}").isNotNull() | ~F.ltrim(F.col("line")).startswith("{")
-    )
+    # The parser stops after the first object; as the only element of a list, nothing may follow it.
+    alone = F.col("line").rlike(r"(?s)^\s*\{.*\}\s*$") & F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))).eqNullSafe(1)
+    bad = ~F.col("is_blank") & (F.col("_ev").isNull() | F.col(f"_ev.{CORRUPT}").isNotNull() | ~alone)
     return out.withColumn("is_bad", bad)
 
 

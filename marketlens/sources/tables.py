@@ -16,6 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.session import fresh_dir
+
 VERSION_PREFIX = "v"
 
 
@@ -75,6 +77,15 @@ def publish(df: DataFrame, table_path: str, write=None) -> str:
     return f"{table_path}/{version}"
 
 
+def replace_table(df: DataFrame, target: str | None, name: str) -> DataFrame:
+    """Publish ``df`` as the whole content of the table at ``target`` and return the stored rows.
+
+    Without a target the table goes to a fresh folder, ``name``-..., in the shared folder.
+    """
+    spark = df.sparkSession
+    return spark.read.parquet(publish(df, target or fresh_dir(spark, name)))
+
+
 def append(df: DataFrame, table_path: str) -> None:
     """Append rows to an append-only table (for example the feed load ledger)."""
     df.write.mode("append").parquet(table_path)

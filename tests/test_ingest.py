@@ -26,6 +26,15 @@ def lines_df(spark, files):
     return spark.createDataFrame(rows, LINES)
 
 
+def test_only_single_whole_objects_are_events(spark):
+    # made-up lines that lenient parsers accept, and valid ones with white space around them
+    good = ["\t" + line("a"), line("b") + "  ", line("c", note="} , {")]
+    bad = [line("d") + " x", line("e") + line("f"), line("g") + "," + line("h"), "{'event_uid': 'i'}", '{"event_uid": "j"', "[" + line("k") + "]"]
+    classified = feed.classify_lines(lines_df(spark, {"landing/f1.json.gz": good + bad}))
+    assert {r.event_uid for r in feed.parsed_events(classified).collect()} == {"a", "b", "c"}
+    assert sorted(r.line_no for r in feed.quarantined(classified).collect()) == [4, 5, 6, 7, 8, 9]
+
+
 def test_parsing_rules(spark):
     # made-up feed lines, including deliberately blank and corrupted ones
     texts = [
