@@ -29,6 +29,26 @@ def place(lots: np.ndarray, n_shards: int) -> np.ndarray:
     return shards
 
 
+def even_out(lots: np.ndarray, shards: np.ndarray, n_shards: int) -> np.ndarray:
+    """Swap lots between the largest and the smallest shard while that brings their bytes closer."""
+    size = lots[:, 0]
+    while True:
+        totals = np.bincount(shards, size, n_shards)
+        high, low = totals.argmax(), totals.argmin()
+        ours, theirs = np.flatnonzero(shards == high), np.flatnonzero(shards == low)
+        if high == low or not len(theirs):
+            return shards
+        theirs = theirs[np.argsort(size[theirs], kind="stable")]
+        half = (totals[high] - totals[low]) / 2
+        wanted = size[ours] - half
+        best = np.minimum(np.searchsorted(size[theirs], wanted), len(theirs) - 1)
+        error = np.abs(size[theirs[best]] - wanted)
+        i = error.argmin()
+        if error[i] > 0.9 * half or half * n_shards < 1e-4 * totals.sum():
+            return shards
+        shards[ours[i]], shards[theirs[best[i]]] = low, high
+
+
 def assign_shards(docs: DataFrame, n_shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``size`` (UTF-8 bytes of the text plus 1), ``text_crc32``,
     ``shard`` and ``slot`` (its place in the shard, from 0, in id order).
@@ -70,7 +90,8 @@ def assign_shards(docs: DataFrame, n_shards: int = 16, id_col: str = "doc_id", t
         ),
     )
     sums = lots.groupBy("lot").agg(*[F.sum(m).alias(m) for m in MEASURES]).orderBy("lot").toPandas()
-    sums["shard"] = place(sums[list(MEASURES)].to_numpy(float), n_shards) if len(sums) else pd.Series(dtype="int32")
+    lots_of = sums[list(MEASURES)].to_numpy(float)
+    sums["shard"] = even_out(lots_of, place(lots_of, n_shards), n_shards) if len(sums) else pd.Series(dtype="int32")
     placed = rows.sparkSession.createDataFrame(sums[["lot", "shard"]], "lot string, shard int")
     sharded = lots.join(F.broadcast(placed), "lot").select("row", "id", "bytes", "rows", "text_crc32", "shard")
     return with_offsets(sharded, "shard", "row", "rows", "slot").select(

@@ -29,7 +29,7 @@ def test_shards_are_balanced_and_copies_stay_together(spark):
         sizes[r.shard] += r["size"]
         counts[r.shard] += 1
         places[texts[r.doc_id]].add(r.shard)
-    assert max(sizes.values()) < 1.01 * min(sizes.values())
+    assert max(sizes.values()) < 1.001 * min(sizes.values())
     assert max(counts.values()) < 1.1 * min(counts.values())
     assert all(len(p) == 1 for p in places.values())
 
