@@ -5,8 +5,9 @@ chooses which of the set's minwise tokens names the branch to take. Similar sets
 branches with a probability that is high at every step and made near certain by the number of
 trees. Once a node is small, its sets are compared exhaustively. Nodes that stay large hold groups
 of near copies; they are compared with a growing number of leaders until every set outside the
-node's main component has been a leader, so nothing is dropped. Candidates are confirmed on the
-full sets of shingles.
+node's main component has been a leader, so nothing is dropped. A parity sketch bounds from below in
+how many shingles two sets differ, which rules out most pairs without losing a link. The remaining
+candidates are confirmed on the full sets of shingles.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from marketlens.session import ship_package
 TREES = 12
 DEPTH = 3
 TOKENS = 64
+PARITIES = 512
 SMALL_NODE = 32
 ELEMENTS_AT_ONCE = 1 << 14
 
@@ -75,6 +77,15 @@ def paths(tokens: np.ndarray) -> np.ndarray:
     return np.stack(steps, axis=1)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITIES`` classes of shingles, whether the set holds an odd number, as bits.
+
+    Two sets whose sketches differ in n bits differ in at least n shingles.
+    """
+    classes = (shingles % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits(np.bincount(classes, minlength=PARITIES).astype(np.uint8) & 1).view(np.int64)
+
+
 def _sketches(batches: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFrame]:
     place = np.arange(0, 64, 4, dtype=np.uint64)
     for batch in batches:
@@ -86,10 +97,10 @@ def _sketches(batches: Iterable[pd.DataFrame], words: int) -> Iterator[pd.DataFr
                 digits = (_mix(tokens) & np.uint64(15)).reshape(-1, 16) << place
                 bits = digits.sum(axis=1, dtype=np.uint64).astype(np.int64)
                 same = xxhash.xxh3_128_digest(shingles.tobytes())
-                out.append((row, len(shingles), same, bits, paths(tokens).astype(np.int64).ravel()))
+                out.append((row, len(shingles), same, bits, parities(shingles), paths(tokens).astype(np.int64).ravel()))
             else:
-                out.append((row, 0, None, None, None))
-        yield pd.DataFrame(out, columns=["row", "size", "same", "bits", "paths"])
+                out.append((row, 0, None, None, None, None))
+        yield pd.DataFrame(out, columns=["row", "size", "same", "bits", "parity", "paths"])
 
 
 def _confirmed(batches: Iterable[pd.DataFrame], words: int, percent: int) -> Iterator[pd.DataFrame]:
@@ -116,6 +127,11 @@ def _differing(a: str, b: str) -> Column:
     return reduce(operator.add, map(digits, range(TOKENS // 16)))
 
 
+def _fewest_differences(a: str, b: str) -> Column:
+    """In how many shingles two sets differ at least, by their parities."""
+    return reduce(operator.add, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(PARITIES // 64)))
+
+
 def _confirm(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = stage(pairs.distinct(), "candidates")
@@ -126,8 +142,8 @@ def _confirm(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Dat
 
 
 def _nodes(sketches: DataFrame) -> DataFrame:
-    """(node, members, row, size, bits): the small nodes, and the large ones at the last depth."""
-    entries = sketches.select("row", "size", "bits", F.posexplode("paths").alias("at", "node"))
+    """(node, members, row): the small nodes, and the large ones at the last depth."""
+    entries = sketches.select("row", F.posexplode("paths").alias("at", "node"))
     trees = entries.where(F.col("at") % DEPTH == 0)
     done = None
     for depth in range(DEPTH):
@@ -147,7 +163,8 @@ def _links(rows: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
     nodes = _nodes(sketches)
     # Sets that stay in many large nodes lie in the middle of their group: they lead.
     central = nodes.where(F.col("members") > SMALL_NODE).groupBy("row").agg(F.count("*").alias("central"))
-    nodes = stage(nodes.join(central, "row", "left").fillna(0, ["central"]), "nodes")
+    nodes = nodes.join(central, "row", "left").fillna(0, ["central"])
+    nodes = stage(nodes.join(sketches.select("row", "size", "bits", "parity"), "row"), "nodes")
     # Four bits of each minwise token differ for 15 of 16 tokens that do. A pair at the threshold
     # differs in more than ``most`` of them once in 30,000 times.
     differ = (1 - percent / 100) * 15 / 16
@@ -174,12 +191,13 @@ def _links(rows: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
             state.where(outside if leaders > 1 else ~outside)
             .withColumn("rank", rank)
             .where(F.col("rank") <= leaders)
-            .select("node", *[F.col(c).alias(f"leader_{c}") for c in ("row", "size", "bits", "component")]),
+            .select("node", *[F.col(c).alias(f"leader_{c}") for c in ("row", "size", "bits", "parity", "component")]),
             "leaders",
         )
         pairs = state.join(chosen, "node").where(
             (F.col("component") != F.col("leader_component"))
             & (100 * F.least("size", "leader_size") >= percent * F.greatest("size", "leader_size"))
+            & ((100 + percent) * _fewest_differences("parity", "leader_parity") <= (100 - percent) * (F.col("size") + F.col("leader_size")))
             & (_differing("bits", "leader_bits") <= most)
         )
         new = _confirm(pairs.select(F.least("row", "leader_row").alias("a"), F.greatest("row", "leader_row").alias("b")), rows, words, percent)
@@ -204,7 +222,7 @@ def near_duplicates(
     ship_package(docs.sparkSession)
     docs, row = with_row_key(docs, id_col)
     rows = docs.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
-    schema = "row long, size long, same binary, bits array<long>, paths array<long>"
+    schema = "row long, size long, same binary, bits array<long>, parity array<long>, paths array<long>"
     sketches = stage(rows.mapInPandas(lambda x: _sketches(x, words), schema), "sketches")
     # Documents with equal sets count as one from here on.
     sets = sketches.where("same IS NOT NULL").groupBy("same").agg(F.min("row").alias("set"), F.count("*").alias("n"))

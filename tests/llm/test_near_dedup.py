@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from marketlens.llm import near_dedup
@@ -63,6 +64,23 @@ def test_groups_at_the_edge_of_similarity(spark):
     assert result(make_docs(spark, rows)) == brute_force(rows, 3, 85)
 
 
+def test_many_near_copies_just_below_the_threshold(spark):
+    """Made-up copies of one text: some linked with it, the others similar to all but linked with few."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(140)]
+    rows = list(enumerate(edited(rng, base, rng.choice([1, 2, 3, 5, 7, 8])) for _ in range(400)))
+    assert result(make_docs(spark, rows)) == brute_force(rows, 3, 85)
+
+
+def test_parities_never_overstate_the_differences():
+    rng = np.random.default_rng(4)
+    for size in (1, 40, 900, 20_000):
+        a = np.unique(rng.integers(0, 1 << 63, size, np.uint64))
+        b = np.union1d(a[rng.random(len(a)) < 0.9], rng.integers(0, 1 << 63, size // 10, np.uint64))
+        bits = sum(int(x).bit_count() for x in (near_dedup.parities(a) ^ near_dedup.parities(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_repeated_ids_and_no_documents(repeated_docs, no_docs):
     assert near_dedup.near_duplicates(repeated_docs).count() == repeated_docs.count()
     assert result(no_docs) == []
