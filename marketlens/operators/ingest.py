@@ -79,9 +79,14 @@ def latest_file_rows(events: DataFrame) -> DataFrame:
 
 def apply_feed_files(target: DataFrame, new_events: DataFrame) -> DataFrame:
     """Upsert the events of new files into the target by event id, as if the files were applied
-    one at a time in key order."""
+    one at a time in key order.
+
+    Rows an earlier, interrupted load of the same files left behind are replaced, also those
+    without an id, which no key could match.
+    """
     increment = latest_file_rows(new_events.select(*EVENT_COLUMNS))
-    return upsert_by_key(target.select(*EVENT_COLUMNS), increment, ["event_id"])
+    others = target.join(new_events.select("source_key").distinct(), "source_key", "left_anti")
+    return upsert_by_key(others.select(*EVENT_COLUMNS), increment, ["event_id"])
 
 
 def ledger_rows(files: DataFrame, now: dt.datetime) -> DataFrame:

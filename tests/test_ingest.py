@@ -67,6 +67,16 @@ def test_later_file_replaces_ids_and_keeps_its_duplicates(spark):
     assert out == [("", "landing/f1.json.gz"), ("1", "landing/f2.json.gz"), ("2", "landing/f1.json.gz"), ("2", "landing/f1.json.gz")]
 
 
+def test_applying_a_file_again_changes_nothing(spark):
+    # made-up feed files, one with events that have no id
+    df = lines_df(spark, {"landing/f1.json.gz": [line(None), line("1")], "landing/f2.json.gz": [line(None), line(None), line("2")]})
+    events = ingest.normalize_feed_events(feed.read_event_feed(df))
+    once = ingest.apply_feed_files(spark.createDataFrame([], plans.EVENTS_SCHEMA), events)
+    again = ingest.apply_feed_files(once, events.where("source_key = 'landing/f2.json.gz'"))
+    assert sorted(map(str, again.collect())) == sorted(map(str, once.collect()))
+    assert again.count() == 5
+
+
 def test_cursor_and_unloaded_files(spark):
     df = lines_df(spark, {"landing/a.gz": [line("1")], "landing/b.gz": [line("2")], "landing/c.gz": [line("3")]})
     ledger = spark.createDataFrame(
