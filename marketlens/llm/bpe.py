@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import documents, with_row_key
+from marketlens.llm.common import documents, with_offsets, with_row_key
 from marketlens.session import ship_package
 
 # How the vocabulary's authors split a text before merging bytes.
@@ -63,7 +63,23 @@ def _unpack(payload: bytes) -> list[bytes]:
     return [data[a:b] for a, b in zip([4 + 4 * n, *ends], ends)]
 
 
-def _requests(batches: Iterable[pd.DataFrame], owners: int) -> Iterator[pd.DataFrame]:
+def _block_starts(rows: DataFrame, row: str) -> np.ndarray:
+    """The least key of each block but the first, where a block is ``BLOCK_DOCS`` rows in key order.
+
+    Rows are counted, as keys may lie anywhere among the 64-bit integers. Only every
+    ``BLOCK_DOCS``-th key is collected.
+    """
+    keys = rows.select(F.col(row).alias("row"), F.lit(1).alias("rows"), F.lit(0).alias("all"))
+    numbered = with_offsets(keys, "all", "row", "rows", "number")
+    starts = numbered.where((F.col("number") > 0) & (F.col("number") % BLOCK_DOCS == 0)).select("row").toPandas()
+    return np.sort(starts["row"].to_numpy(np.int64))
+
+
+def _blocks(rows: pd.Series, starts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(starts, rows.to_numpy(np.int64), side="right")
+
+
+def _requests(batches: Iterable[pd.DataFrame], starts: np.ndarray, owners: int) -> Iterator[pd.DataFrame]:
     """Distinct words of each block in this task, by owner."""
 
     def flush() -> pd.DataFrame:
@@ -78,7 +94,7 @@ def _requests(batches: Iterable[pd.DataFrame], owners: int) -> Iterator[pd.DataF
 
     wanted: dict[int, set[str]] = defaultdict(set)
     for batch in batches:
-        for block, text in zip(batch["block"], batch["text"]):
+        for block, text in zip(_blocks(batch["row"], starts).tolist(), batch["text"]):
             wanted[block].update(words_of(text))
         if sum(map(len, wanted.values())) > WORDS_AT_ONCE:
             yield flush()
@@ -115,13 +131,13 @@ def _reassemble(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 ids.update(zip([w.decode() for w in both[:half]], both[half:]))
             else:
                 out.append((key, b"".join(map(ids.__getitem__, words_of(zstandard.decompress(payload).decode())))))
-        yield pd.DataFrame(out, columns=["id", "ids"]).astype({"id": "Int64"})
+        yield pd.DataFrame(out, columns=["id", "ids"])
 
 
-def _compressed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _compressed(batches: Iterable[pd.DataFrame], starts: np.ndarray) -> Iterator[pd.DataFrame]:
     for batch in batches:
         payload = [zstandard.compress(text.encode()) for text in batch["text"]]
-        yield pd.DataFrame({"block": batch["block"], "row": batch["row"], "id": batch["id"], "payload": payload})
+        yield pd.DataFrame({"block": _blocks(batch["row"], starts), "row": batch["row"], "id": batch["id"], "payload": payload})
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -133,22 +149,21 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     spark = docs.sparkSession
     ship_package(spark)
     docs, row = with_row_key(docs, id_col)
-    low, high, n = docs.agg(F.min(row), F.max(row), F.count(row)).first()
-    width = ((high or 0) - (low or 0)) // (n // BLOCK_DOCS + 1) + 1
     rows = docs.select(
-        F.floor((F.col(row) - F.lit(low or 0)) / F.lit(width)).cast("long").alias("block"),
         F.col(row).alias("row"),
-        F.col(id_col).cast("long").alias("id"),
+        # As text, since pandas would round large integers in a column that also has NULLs.
+        F.col(id_col).cast("long").cast("string").alias("id"),
         F.coalesce(text_col, F.lit("")).alias("text"),
     )
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vocabulary = spark.sparkContext.broadcast(ranks)
-    schema = "block long, row long, id long, payload binary"
-    asked = rows.select("block", "text").mapInPandas(lambda x: _requests(x, owners), "owner long, block long, payload binary")
+    starts = spark.sparkContext.broadcast(_block_starts(docs, row))
+    schema = "block long, row long, id string, payload binary"
+    asked = rows.select("row", "text").mapInPandas(lambda x: _requests(x, starts.value, owners), "owner long, block long, payload binary")
     replies = asked.repartition(owners, "owner").mapInPandas(lambda x: _replies(x, vocabulary.value), schema)
-    texts = rows.mapInPandas(_compressed, schema)
+    texts = rows.mapInPandas(lambda x: _compressed(x, starts.value), schema)
     blocks = replies.unionByName(texts).repartition("block").sortWithinPartitions("block", F.asc_nulls_first("row"))
-    return blocks.mapInPandas(_reassemble, "id long, ids binary").withColumnRenamed("id", id_col)
+    return blocks.mapInPandas(_reassemble, "id string, ids binary").select(F.col("id").cast("long").alias(id_col), "ids")
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from marketlens.llm import bpe, packing, token_files, tokens
+from tests.llm.conftest import make_docs
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,15 @@ def test_byte_bpe_round_trip(request, docs, ranks):
     assert sorted((str(r.doc_id), ids_of(r.ids), bytes(r.bytes)) for r in rows) == sorted(want)
 
 
+def test_byte_bpe_blocks_hold_equally_many_documents_whatever_their_ids(spark, ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "BLOCK_DOCS", 10)
+    ids = [-(2**63), *range(48), 10**15, 2**63 - 1]
+    docs = make_docs(spark, [(i, f"text {i}") for i in ids]).repartition(3)
+    assert bpe._block_starts(docs, "doc_id").tolist() == ids[10::10]
+    rows = bpe.decode(bpe.encode(docs, ranks), ranks).collect()
+    assert sorted((r.doc_id, bytes(r.bytes).decode()) for r in rows) == [(i, f"text {i}") for i in ids]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.text(alphabet=" \n\t　\x1c\x00a'sB1.é日", max_size=12))
 def test_cut_words_encode_as_the_whole_text(text):
