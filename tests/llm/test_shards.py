@@ -42,6 +42,19 @@ def test_text_with_a_third_of_all_rows_is_split(spark):
     assert max(sizes.values()) < 1.05 * min(sizes.values())
 
 
+def test_large_groups_of_copies_stay_whole_where_they_fit(spark):
+    """One text has nearly a shard of copies, one half a shard and one two and a half shards."""
+    copies = {"most of a shard": 450, "half of a shard": 250, "more than 2 shards": 1250}
+    texts = [t for t, n in copies.items() for _ in range(n)]
+    texts += [f"{i:04} and another one" for i in range(4000 - len(texts))]
+    sizes, places = Counter(), defaultdict(set)
+    for r in assign_shards(make_docs(spark, enumerate(texts)), 8).collect():
+        sizes[r.shard] += r["size"]
+        places[texts[r.doc_id]].add(r.shard)
+    assert {t: len(places[t]) for t in copies} == {"most of a shard": 1, "half of a shard": 1, "more than 2 shards": 3}
+    assert max(sizes.values()) < 1.01 * min(sizes.values())
+
+
 def test_repeated_rows_and_no_rows(repeated_docs, no_docs):
     assert assign_shards(repeated_docs, 3).count() == repeated_docs.count()
     assert assign_shards(no_docs, 3).count() == 0
