@@ -22,9 +22,18 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 CONTEXT = "context"
-IDENTIFIER = r"(?<![A-Za-z0-9._+-])[A-Za-z._+-]*+[0-9][A-Za-z0-9._+-]{6,}+"
+# A word with a digit, and the groups of digits that single spaces or brackets join to it, up to a
+# match of another kind. The third line is for the bank code in an account number.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9._+-])(?=\(?[A-Za-z._+-]*+[0-9])(?=[A-Za-z0-9._+()\x20-]{7})"
+    r"(?:\([0-9]++\)\x20?(?=[0-9]))?+[._+-]*+[A-Za-z0-9]++(?:[._+-]++[A-Za-z0-9]++)*+"
+    r"(?:(?<=\b[A-Z]{2}[0-9]{2})\x20[A-Z]{4}\x20[0-9]++)?+"
+    r"(?:(?<=[0-9])(?:\x20?\([0-9]++\)\x20?|\x20)(?![A-Za-z0-9._%+-]*+@|[0-9]++(?:\.[0-9]++){3})"
+    r"[0-9][A-Z0-9]*+(?:[.-][A-Z0-9]++)*+(?![A-Za-z]))*+"
+)
+LEAST_CHARS = 7
 CONTEXT_CHARS = 80
-LEAST_SEEDS = 5
+LEAST_SUPPORT = 5
 TRUSTED = 0.8
 PASSES = 3
 
@@ -52,6 +61,8 @@ def _valid(kind: str, value: Column) -> Column:
         return F.when(F.length(digits).between(14, 19), _luhn(digits)).otherwise(False)
     if kind == "phone":
         return F.length(digits).between(10, 15)
+    if kind == CONTEXT:
+        return F.length(value) >= LEAST_CHARS
     return F.lit(True)
 
 
@@ -92,7 +103,10 @@ def _contexts(text: Column, start: Column) -> Column:
 
 
 def _discovered(mentions: DataFrame) -> DataFrame:
-    """Strings (value) that trusted patterns point to, from mentions (value, seed, contexts)."""
+    """Strings (value) that trusted patterns point to, from mentions (value, seed, contexts).
+
+    Strings found in one pass support further patterns in the next, as seeds do.
+    """
     edges = stage(
         mentions.select(F.explode("contexts").alias("pattern"), "value", "seed").groupBy("pattern", "value").agg(F.max("seed").alias("seed")),
         "pattern-graph",
@@ -106,8 +120,8 @@ def _discovered(mentions: DataFrame) -> DataFrame:
             )
         patterns = stage(
             scored.groupBy("pattern")
-            .agg(F.avg("score").alias("trust"), F.sum(F.col("seed").cast("int")).alias("seeds"))
-            .where((F.col("seeds") >= LEAST_SEEDS) & (F.col("trust") >= TRUSTED)),
+            .agg(F.avg("score").alias("trust"), F.count_if(F.col("score") >= TRUSTED).alias("support"))
+            .where((F.col("support") >= LEAST_SUPPORT) & (F.col("trust") >= TRUSTED)),
             "patterns",
         )
         scores = stage(edges.where("NOT seed").join(patterns, "pattern").groupBy("value").agg(F.max("trust").alias("score")), "scores")

@@ -65,6 +65,24 @@ def test_contexts_reveal_unseen_identifiers(spark):
     assert dict(map(tuple, rows)) == {40: f"context:{start}:{start + 12}", 41: ""}
 
 
+def test_contexts_reveal_identifiers_with_spaces_and_short_ones(spark):
+    values = ["0171 555 0199", "(0171) 555-0199", "0171 (555) 0199", "DE89 3704 0044 0532 0130 00", "GB33 BUKB 2020 1555 5555 55", "AB123456"]
+    texts = [f"{v}{end}" for v in values for end in (" today", ". Then", " or 1.2.3.4", " 2nd floor")]
+    docs = [*texts, *[f"+1 555 010 0{i:03} today" for i in range(200)]]
+    rows = pii.personal_data(make_docs(spark, [(i, f"call us at {t}") for i, t in enumerate(docs)]))
+    found = {r.doc_id: [x.value for x in r.spans if x.kind == "context"] for r in rows.where(f"doc_id < {len(texts)}").collect()}
+    assert found == {i: [values[i // 4]] for i in range(len(texts))}
+
+
+def test_discovered_identifiers_reveal_further_contexts(spark):
+    """Member numbers are first found after "call", then show that "member" stands before others."""
+    texts = [f"please call +1 555 010 0{i:03}" for i in range(100)]
+    texts += [f"please call MX-77{i:03}-A or ask for member MX-77{i:03}-A" for i in range(10)]
+    texts += ["ask for member QY-12345-B", "the part is QY-12345-C"]
+    rows = pii.personal_data(make_docs(spark, enumerate(texts))).where("doc_id >= 110").collect()
+    assert {r.doc_id: [x.value for x in r.spans] for r in rows} == {110: ["QY-12345-B"], 111: []}
+
+
 def test_redaction(spark):
     docs = make_docs(spark, [(1, "é a@b.cd, 1.2.3.4!"), (2, None), (3, "none"), (4, "1.1.1.1@x.y z")])
     found = docs.select("doc_id", "text").join(pii.personal_data(docs), "doc_id")
