@@ -13,6 +13,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, such as a tokenizer's, by a local or a remote path."""
+    if "://" in path:
+        return bytes(spark.read.format("binaryFile").load(path).first()["content"])
+    with open(path, "rb") as file:
+        return file.read()
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` into a new folder below the shared folder and read it back.
 
