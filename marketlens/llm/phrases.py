@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from marketlens.session import ship_package
 BITS = 1 << 27
 SAMPLE = 1 / 32
 CHARS_AT_ONCE = 6_000_000
-END = b"\xff"  # parts pieces of a text; never a byte of UTF-8
+END = "\n"  # stands between the pieces of a text
 
 _FOLD = bytes.maketrans(
     b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r",
@@ -34,13 +35,16 @@ _FOLD = bytes.maketrans(
 )
 
 
-def words_of(texts: Iterable[str]) -> list[bytes]:
-    """The words of some texts, in lower case (A-Z only), with ``END`` after each piece."""
-    folded = "\n".join([*texts, ""]).encode().translate(_FOLD)
-    return folded.replace(b"\n", b" " + END + b" ").split()
+def words_of(texts: Iterable[str]) -> tuple[np.ndarray, pa.Array]:
+    """The words of some texts, in lower case (A-Z only), with ``END`` after each piece, as numbers
+    in an array of the distinct words."""
+    folded = "\n".join([*texts, ""]).encode().translate(_FOLD).replace(b"\n", b" \n ")
+    words = pc.split_pattern(pa.array([folded.decode()]), " ").flatten().dictionary_encode()
+    ids = words.indices.to_numpy().astype(np.int64)
+    return ids[ids != words.dictionary.index("").as_py()], words.dictionary
 
 
-def _hash(text: str | bytes) -> int:
+def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text, 42)  # as Spark's xxhash64
 
 
@@ -74,21 +78,19 @@ def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _count(lang: str, texts: list[str], longest: int, bits: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple[list, list]]:
+def _count(lang: str, texts: list[str], longest: int, bits: np.ndarray | None, before: np.ndarray | None) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Phrases and their counts in some texts of a language: all phrases if ``bits`` is None.
 
     Phrases that ``before`` already allowed are left out. Without it, single words are counted, and
     all words together under NULL.
     """
-    words = words_of(texts)
-    number = {word: i for i, word in enumerate(dict.fromkeys([END, *words]))}
-    ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-    real = ids > 0
+    ids, words = words_of(texts)
+    real = ids != words.index(END).as_py()
     if before is None:
-        found, n = np.unique(ids[real], return_counts=True)
-        vocabulary = list(number)
-        yield [None, *[vocabulary[i].decode() for i in found.tolist()]], [int(n.sum()), *n.tolist()]
-    hashed = np.fromiter(map(_hash, number), np.uint64, len(number))[ids]
+        n = np.bincount(ids[real], minlength=1)
+        found = np.flatnonzero(n)
+        yield pa.concat_arrays([pa.nulls(1, words.type), words.take(pa.array(found))]), np.append(n.sum(), n[found])
+    hashed = np.fromiter(map(_hash, words.to_pylist()), np.uint64, len(words))[ids]
     hashes = [np.full(len(ids) + 1, _hash(lang), np.uint64)]
     for length in range(1, longest + 1):
         hashes.append(_turn(hashes[-1][:-1]) ^ hashed[length - 1 :])
@@ -105,7 +107,8 @@ def _count(lang: str, texts: list[str], longest: int, bits: np.ndarray | None, b
                 code = np.unique(code, return_inverse=True)[1]
             code = code << 32 | ids[at + offset]
         _, first, n = np.unique(code, return_index=True, return_counts=True)
-        yield [b" ".join(words[i : i + length]).decode() for i in at[first].tolist()], n.tolist()
+        parts = [words.take(pa.array(ids[at[first] + offset])) for offset in range(length)]
+        yield pc.binary_join_element_wise(*parts, " "), n
 
 
 def count_phrases(texts: DataFrame, longest: int, bits: np.ndarray | None = None, before: np.ndarray | None = None) -> DataFrame:
@@ -127,7 +130,7 @@ def count_phrases(texts: DataFrame, longest: int, bits: np.ndarray | None = None
     def counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, group in chunks(batches):
             for phrases, n in _count(lang, group, longest, *shared.value):
-                yield pa.record_batch([pa.repeat(lang, len(n)), pa.array(phrases, "string"), pa.array(n, "int64")], ["lang", "phrase", "n"])
+                yield pa.record_batch([pa.repeat(lang, len(n)), phrases, pa.array(n, "int64")], ["lang", "phrase", "n"])
 
     return texts.mapInArrow(counts, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
