@@ -11,7 +11,7 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import ahocorasick
@@ -62,6 +62,17 @@ def read_pieces(spark: SparkSession, path: str) -> Pieces:
     return Pieces(texts, scores, byte_ids, model.bos_id(), model.eos_id())
 
 
+class _Words(dict):
+    """Ids of words, encoded when first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
+
+
 class PieceEncoder:
     def __init__(self, pieces: Pieces):
         self._scores = pieces.scores
@@ -74,8 +85,9 @@ class PieceEncoder:
         self._matches.make_automaton()
         self._first, self._last = (np.array([i], "<u4").tobytes() for i in (pieces.begin, pieces.end))
         self._cut = _cuts(pieces.scores)
-        self._known: dict[str, bytes] = {}
+        self._known = _Words(self._encode_word)
         self._fit: dict[tuple[str, str], bool] = {}
+        self._next: dict[tuple[str, str], str] = {}
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by the definition: the best-scored neighbours merge first, leftmost on a tie."""
@@ -96,33 +108,42 @@ class PieceEncoder:
             self._fit[pair] = self.merge(left + right) == [part for part in pair if part]
         return self._fit[pair]
 
+    def _follow(self, left: str, text: str) -> str:
+        """The longest start of ``text`` that is a piece and can follow ``left``; empty if none is."""
+        if len(self._next) > PAIRS_KEPT:
+            self._next.clear()
+        lengths = range(len(text), 0, -1)
+        piece = next((text[:n] for n in lengths if (n == 1 or text[:n] in self._scores) and self._fits(left, text[:n])), "")
+        self._next[left, text] = piece
+        return piece
+
     def split(self, text: str) -> list[str]:
         """The pieces of a text of any length; a character outside the vocabulary is one of its own."""
-        scores, known = self._scores, self._fit.get
-        longest = [1] * len(text) + [0]
+        known = self._next.get
+        longest = [1] * len(text)
         for last, length in self._matches.iter(text):
             if length > longest[last - length + 1]:
                 longest[last - length + 1] = length
         failed = bytearray(len(text) // 8 + 1)
-        parts = [""]
-        at, length = 0, longest[0]
+        parts, left, at = [], "", 0
+        rest = text[: longest[0]] if text else ""
         while at < len(text):
-            # The longest piece of at most this length that fits its neighbour and leads on.
-            while length:
-                piece, end = text[at : at + length], at + length
-                if (length == 1 or piece in scores) and not failed[end >> 3] >> (end & 7) & 1:
-                    fits = known((parts[-1], piece))
-                    if self._fits(parts[-1], piece) if fits is None else fits:
-                        break
-                length -= 1
-            if length:
-                parts.append(piece)
-                at, length = end, longest[end]
-            else:
+            piece = known((left, rest))
+            if piece is None:
+                piece = self._follow(left, rest)
+            end = at + len(piece)
+            if not piece:  # nothing leads on from here: step back and try shorter pieces before
                 failed[at >> 3] |= 1 << (at & 7)
-                length = len(parts.pop())
-                at -= length
-        return parts[1:]
+                rest = parts.pop()[:-1]
+                at -= len(rest) + 1
+                left = parts[-1] if parts else ""
+            elif failed[end >> 3] >> (end & 7) & 1:
+                rest = piece[:-1]
+            else:
+                parts.append(piece)
+                left, at = piece, end
+                rest = text[at : at + longest[at]] if at < len(text) else ""
+        return parts
 
     def _encode_word(self, word: str) -> bytes:
         return b"".join([self._ids.get(piece) or self._byte_ids[list(piece.encode())].tobytes() for piece in self.split(word)])
@@ -130,13 +151,9 @@ class PieceEncoder:
     def encode(self, text: str | None) -> bytes:
         """Ids of a text between the begin and end ids, as little-endian unsigned 32-bit integers."""
         words = self._cut.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        known = self._known
-        if len(known) > WORDS_KEPT:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self._encode_word(word)
-        return b"".join([self._first, *map(known.__getitem__, words), self._last])
+        if len(self._known) > WORDS_KEPT:
+            self._known.clear()
+        return b"".join([self._first, *map(self._known.__getitem__, words), self._last])
 
 
 def _cuts(pieces: Iterable[str]) -> re.Pattern:
