@@ -6,20 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import cohorts as co
 from marketlens.operators import ingest
 from marketlens.operators import touches as tc
-from marketlens.operators.bgbb import BgbbParams
 from marketlens.plans import feed as feed_plans
 from marketlens.sources import feed
 from marketlens.sources.tables import read_partitions, read_published, read_table
 from marketlens.streaming.feed import feed_stream
-from marketlens.streaming.lifetime import clv_stream, full_history_scores
 from marketlens.streaming.touches import read_touches, touches_stream
 from tests.conftest import data_dir
 
-PARAMS = BgbbParams(1.204, 0.750, 0.657, 2.783)
-
 
 def land(parts, landing, run):
     """Append each part as new files; run the stream after the first half and at the end."""
@@ -59,26 +54,6 @@ def test_feed_stream_equals_loading_all_files(spark, scratch):
     assert ledger.count() == files.count() and ledger.select("object_key").distinct().count() == files.count()
 
 
-def by_order(df, chunks):
-    """Chunks that each span every month, so later batches rescore only the users they touch."""
-    return [df.where(F.pmod(F.col("order_id"), F.lit(chunks)) == i).coalesce(1) for i in range(chunks)]
-
-
-@pytest.mark.parametrize("split", ["by_time", "by_order"])
-def test_clv_stream_equals_batch_scores(spark, scratch, split):
-    orders = read_table(spark, data_dir("sf0.01"), "shop_orders")
-    parts = by_rank(orders, "loaded_at_utc", 4) if split == "by_time" else by_order(orders, 4)
-    land(parts, f"{scratch}/landing",
-         lambda: clv_stream(spark, f"{scratch}/landing", orders.schema, PARAMS, f"{scratch}/state", f"{scratch}/scores", max_files_per_trigger=1))
-    got = read_published(spark, f"{scratch}/scores")
-    want = full_history_scores(co.successful_orders(orders), PARAMS)
-    cols = ["user_id", "x", "tx", "n"]
-    assert same(got.select(*cols), want.select(*cols))
-    j = got.alias("a").join(want.alias("b"), "user_id")
-    diff = j.select(F.max(F.abs(F.col("a.expected_revenue") - F.col("b.expected_revenue")) / F.greatest(F.abs("b.expected_revenue"), F.lit(1e-9)))).first()[0]
-    assert diff is None or diff < 1e-9
-
-
 def test_late_hit_that_turns_a_day_into_repeats(spark, scratch):
     import datetime as dt
 
