@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.columns import epoch_ms_to_utc
 from marketlens.sources import feed
-from marketlens.sources.tables import join_skipping_nulls, upsert_by_key
+from marketlens.sources.tables import merge_into_buckets, upsert_by_key
 
 EVENT_COLUMNS = ["event_id", "event_time", "visitor_id", "event_name", "page_url", "value", "source_key"]
 # Feed field -> warehouse column of the fields the events table keeps.
@@ -72,7 +72,7 @@ def latest_file_rows(events: DataFrame) -> DataFrame:
     The greatest key per id is a grouped maximum (map-side combined) joined back on the id.
     """
     latest = events.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(F.max("source_key").alias("_latest"))
-    keyed = join_skipping_nulls(events, latest, ["event_id"], "left")
+    keyed = events.join(latest, "event_id", "left")
     keep = F.col("event_id").isNull() | (F.col("source_key") == F.col("_latest"))
     return keyed.where(keep).select(*events.columns)
 
@@ -89,6 +89,15 @@ def apply_feed_files(target: DataFrame, new_events: DataFrame) -> DataFrame:
     return upsert_by_key(others.select(*EVENT_COLUMNS), increment, ["event_id"])
 
 
+def merge_feed_events(new_events: DataFrame, events_path: str) -> None:
+    """Apply the events of new files to the events table, which is bucketed by event id.
+
+    Events without an id are dealt by their file, so that applying it again finds them.
+    """
+    key = F.coalesce("event_id", "source_key")
+    merge_into_buckets(new_events.select(*EVENT_COLUMNS), events_path, key, apply_feed_files)
+
+
 def ledger_rows(files: DataFrame, now: dt.datetime) -> DataFrame:
     """Ledger rows for loaded files."""
     return files.select("object_key", "last_modified_utc", F.lit(now).cast("timestamp").alias("loaded_at_utc"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import hour_index, looks_like_utm, month_start, utm_fields
-from marketlens.sources.tables import join_skipping_nulls, upsert_by_key
+from marketlens.sources.tables import upsert_by_key
 
 TOUCH_COLUMNS = [
     "event_id",
@@ -49,7 +49,7 @@ def stitch_identity(hits: DataFrame, stitching: DataFrame) -> DataFrame:
     splitting of the hit side; the mapping side holds a handful of rows per visitor.
     """
     m = stitching.select("visitor_id", F.col("user_id").alias("_mapped_user"))
-    joined = join_skipping_nulls(hits, m, ["visitor_id"], "left")
+    joined = hits.join(m, "visitor_id", "left")
     return joined.withColumn("stitched_id", F.coalesce("_mapped_user", "visitor_id")).drop("_mapped_user")
 
 
@@ -101,19 +101,18 @@ def newest_touch_micros(target: DataFrame) -> int | None:
     return target.agg(F.unix_micros(F.max("event_time_utc"))).first()[0]
 
 
-def incremental_touches(
+def touch_increment(
     hits: DataFrame,
     stitching: DataFrame,
     target: DataFrame,
     lookback: dt.timedelta = dt.timedelta(days=1),
     with_context: bool = False,
 ) -> DataFrame:
-    """Rebuild touches newer than the target's latest time minus ``lookback`` and upsert them.
+    """Touches newer than the target's latest time minus ``lookback``, built anew.
 
     Hits at or before the bound are not read (the bound is a literal, so it reaches the scan as
     a pushed filter). Repeat detection sees only the re-read hits unless ``with_context`` adds
     the 24 hours before the bound for comparison only; an empty target means a full load.
-    The increment replaces target rows with the same event_id.
     """
     newest = newest_touch_micros(target)
     if newest is None:
@@ -123,7 +122,18 @@ def incremental_touches(
     bound, read_from = F.timestamp_micros(F.lit(bound_us)), F.timestamp_micros(F.lit(read_from_us))
     recent = hits.where(F.col("event_time_utc") > read_from)
     flagged = flag_repeats(touch_candidates(recent, stitching))
-    increment = flagged.where(~F.col("is_repeat") & (F.col("event_time_utc") > bound)).select(*TOUCH_COLUMNS)
+    return flagged.where(~F.col("is_repeat") & (F.col("event_time_utc") > bound)).select(*TOUCH_COLUMNS)
+
+
+def incremental_touches(
+    hits: DataFrame,
+    stitching: DataFrame,
+    target: DataFrame,
+    lookback: dt.timedelta = dt.timedelta(days=1),
+    with_context: bool = False,
+) -> DataFrame:
+    """The target with its rows replaced by those of ``touch_increment`` with the same event_id."""
+    increment = touch_increment(hits, stitching, target, lookback, with_context)
     return upsert_by_key(target.select(*TOUCH_COLUMNS), increment, ["event_id"])
 
 

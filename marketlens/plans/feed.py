@@ -1,5 +1,5 @@
 """Event-feed jobs: load cursor, new files, parsing, normalisation, CSV staging, quality
-report, and the incremental load that publishes the events table and then the ledger."""
+report, and the incremental load that merges the events and then records the files."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from marketlens.operators import ingest
 from marketlens.session import fresh_dir, utc_session
 from marketlens.sources import feed
-from marketlens.sources.tables import publish, publish_partitions, read_published, read_table
+from marketlens.sources.tables import append, overwrite_partitions, read_stored, read_table, stage
 
 LOAD_TIME = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -58,11 +58,10 @@ def list_unloaded_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_event_feed(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Typed event records of every landed line that is one JSON object; lines that are not
-    are published to ``quarantine_path`` (one partition per feed file) when it is given."""
+    """Typed event records of every landed line that is one JSON object; lines that are not are
+    written to ``quarantine_path`` (by default a fresh folder in the shared one), partitioned by file."""
     classified = feed.classify_lines(_lines(spark, tables_dir))
-    if quarantine_path:
-        publish_partitions(feed.quarantined(classified), quarantine_path, "object_key")
+    overwrite_partitions(feed.quarantined(classified), quarantine_path or fresh_dir(spark, "feed-quarantine"), "object_key")
     return feed.parsed_events(classified)
 
 
@@ -71,11 +70,12 @@ def normalize_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.normalize_feed_events(feed.read_event_feed(_lines(spark, tables_dir)))
 
 
-def record_loaded_files(spark: SparkSession, tables_dir: str, now: dt.datetime = LOAD_TIME) -> DataFrame:
-    """The ledger after recording every currently unloaded file as loaded at ``now``."""
-    lines, ledger = _lines(spark, tables_dir), _ledger(spark, tables_dir)
-    files = ingest.unloaded_files(lines, ingest.load_cursor(ledger))
-    return ingest.record_loaded_files(ledger, files, now)
+def record_loaded_files(spark: SparkSession, tables_dir: str, root: str | None = None, now: dt.datetime = LOAD_TIME) -> DataFrame:
+    """The ledger after loading every unloaded file at ``now``: the events go to ``root``/events and,
+    once they are there, the files to ``root``/ledger (by default below a fresh folder)."""
+    root = root or fresh_dir(spark, "feed-load")
+    load_event_feed(spark, tables_dir, f"{root}/events", f"{root}/ledger", f"{root}/quarantine", now)
+    return _ledger(spark, tables_dir).select(*LEDGER_SCHEMA.names).unionByName(read_stored(spark, f"{root}/ledger", LEDGER_SCHEMA))
 
 
 def feed_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,19 +91,6 @@ def stage_and_load_feed_csv(spark: SparkSession, tables_dir: str, stage_dir: str
     return feed.load_csv(spark, stage_dir, EVENTS_SCHEMA)
 
 
-def ingest_feed(lines: DataFrame, ledger: DataFrame, target: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """One incremental load, without side effects.
-
-    Returns (events table after the load, quarantined lines of the new files, new files).
-    Files at or before the cursor are never read: the cursor is a literal filter on the key.
-    """
-    cursor = ingest.load_cursor(ledger)
-    new_lines = lines if cursor is None else lines.where(F.col("object_key") > F.lit(cursor))
-    classified = feed.classify_lines(new_lines)
-    events = ingest.normalize_feed_events(feed.parsed_events(classified))
-    return ingest.apply_feed_files(target, events), feed.quarantined(classified), feed.feed_files(new_lines)
-
-
 def load_feed_lines(
     spark: SparkSession,
     lines: DataFrame,
@@ -113,29 +100,26 @@ def load_feed_lines(
     quarantine_path: str,
     now: dt.datetime | None = None,
 ) -> DataFrame:
-    """Load the feed files among ``lines`` that are new for the ledger at ``ledger_path`` (or
-    ``landed_ledger`` before the first load) into the events table at ``events_path``.
+    """Load the feed files among ``lines`` that sort after the cursor of both ledgers and that
+    ``ledger_path`` does not list yet; returns the events table at ``events_path``.
 
-    Bad lines are published to ``quarantine_path`` with key and line number (one partition per
-    feed file, so a replay supersedes its own quarantine rows), the events table is
-    published atomically, and only then are the files recorded in the ledger. Replaying a load
-    that failed after publishing applies the same rows again and gives the same table.
+    Bad lines go to ``quarantine_path`` with key and line number, one partition per feed file. Then
+    the events are merged, and only then are the files appended to the ledger. A load that was
+    stopped in between applies the same files again, which gives the same tables.
     """
     utc_session(spark)
-    ledger = read_published(spark, ledger_path, LEDGER_SCHEMA)
-    if ledger is None:
-        ledger = landed_ledger if landed_ledger is not None else spark.createDataFrame([], LEDGER_SCHEMA)
-    target = read_published(spark, events_path, EVENTS_SCHEMA)
-    if target is None:
-        target = spark.createDataFrame([], EVENTS_SCHEMA)
-    events, bad, files = ingest_feed(lines, ledger, target)
-    if files.isEmpty():
-        return target
-    publish_partitions(bad, quarantine_path, "object_key")
-    version = publish(events, events_path)
-    now = now or dt.datetime.now(dt.timezone.utc)
-    publish(ingest.record_loaded_files(ledger, files, now), ledger_path)
-    return spark.read.parquet(version)
+    recorded = read_stored(spark, ledger_path, LEDGER_SCHEMA)
+    ledger = recorded if landed_ledger is None else recorded.unionByName(landed_ledger.select(*LEDGER_SCHEMA.names))
+    cursor = ingest.load_cursor(ledger)
+    new_lines = lines if cursor is None else lines.where(F.col("object_key") > F.lit(cursor))
+    # The cursor's file is the one modified last; files loaded with it may have greater keys.
+    file = ["object_key", "last_modified_utc"]
+    classified = stage(feed.classify_lines(new_lines.join(recorded.select(*file).distinct(), file, "left_anti")), "feed-lines")
+    if not classified.isEmpty():
+        overwrite_partitions(feed.quarantined(classified), quarantine_path, "object_key")
+        ingest.merge_feed_events(ingest.normalize_feed_events(feed.parsed_events(classified)), events_path)
+        append(ingest.ledger_rows(feed.feed_files(classified), now or dt.datetime.now(dt.timezone.utc)), ledger_path)
+    return read_stored(spark, events_path, EVENTS_SCHEMA)
 
 
 def load_event_feed(
@@ -164,11 +148,10 @@ def load_event_files(
     """Load new gzip JSON-lines files landed under ``landing_dir``: only files whose key sorts
     after the ledger's cursor are listed and read."""
     utc_session(spark)
-    ledger = read_published(spark, ledger_path, LEDGER_SCHEMA)
-    cursor = ingest.load_cursor(ledger) if ledger is not None else None
+    cursor = ingest.load_cursor(read_stored(spark, ledger_path, LEDGER_SCHEMA))
     new_files = feed.list_feed_files(spark, landing_dir, after=cursor).select("object_key").collect()
     if not new_files:
-        return read_published(spark, events_path, EVENTS_SCHEMA) or spark.createDataFrame([], EVENTS_SCHEMA)
+        return read_stored(spark, events_path, EVENTS_SCHEMA)
     base = landing_dir.rstrip("/").rsplit("/", 1)[0]
     lines = feed.read_feed_files(spark, [f"{base}/{r.object_key}" for r in new_files], landing_dir)
     return load_feed_lines(spark, lines, None, events_path, ledger_path, quarantine_path, now)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.functions.columns import query_param
+from marketlens.operators import touches as tc
+from marketlens.session import utc_session
+from marketlens.sources.tables import merge_into_buckets, read_stored, read_table, replace_table, upsert_by_key
 
 # Column order of the parsed-fields report.
 UTM_REPORT_ORDER = ("source", "medium", "campaign", "content", "term")
-from marketlens.operators import touches as tc
-from marketlens.session import utc_session
-from marketlens.sources.tables import publish, read_published, read_table, replace_table, upsert_by_key
 
 
 def _hits(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -63,27 +64,22 @@ def approx_people_by_source_day(spark: SparkSession, tables_dir: str) -> DataFra
     return tc.approx_people_by_source_day(tc.utm_touches(hits, stitching))
 
 
+def upsert_hits(spark: SparkSession, updates: DataFrame, target_path: str) -> DataFrame:
+    """Merge late and re-delivered rows into the table at ``target_path`` by event id, writing only
+    the buckets of ids that they touch; returns the table."""
+    utc_session(spark)
+    merge_into_buckets(updates, target_path, F.col("event_id"), lambda stored, new: upsert_by_key(stored, new, ["event_id"]))
+    return read_stored(spark, target_path, updates.schema)
+
+
 def utm_touches_incremental(
     spark: SparkSession, tables_dir: str, target_path: str, with_context: bool = False
 ) -> DataFrame:
-    """Rebuild touches newer than the published touches table's latest time minus one day,
-    upsert them by event id and publish the table again; returns the published rows."""
+    """Rebuild touches newer than the touches table's latest time minus one day and upsert them by
+    event id; returns the table."""
     hits, stitching = _hits(spark, tables_dir)
-    target = read_published(spark, target_path)
-    if target is None:
-        target = tc.utm_touches(hits, stitching).limit(0)
-    version = publish(tc.incremental_touches(hits, stitching, target, with_context=with_context), target_path)
-    return spark.read.parquet(version)
-
-
-def upsert_hits(spark: SparkSession, updates: DataFrame, target_path: str) -> DataFrame:
-    """Merge late and re-delivered hits into the published hits table by event id and publish
-    it again; returns the published rows."""
-    utc_session(spark)
-    target = read_published(spark, target_path)
-    merged = updates if target is None else upsert_by_key(target, updates, ["event_id"])
-    version = publish(merged, target_path)
-    return spark.read.parquet(version)
+    target = read_stored(spark, target_path, tc.utm_touches(hits, stitching).schema)
+    return upsert_hits(spark, tc.touch_increment(hits, stitching, target, with_context=with_context), target_path)
 
 
 def last_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,15 +6,20 @@ half-written table and a failed job leaves the previous version in place. ``read
 reads the newest version. Old versions are kept; pruning them is a retention decision left to
 the operator. A rename is atomic on HDFS and local file systems; object stores need a
 transactional table format for the same guarantee.
+
+Large tables that take small updates are partitioned by a hash of their key instead, and Spark's
+dynamic partition overwrite replaces the buckets that an update touches.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.session import fresh_dir
 
@@ -98,102 +103,58 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     equality), exactly like ``DELETE ... WHERE key IN (updates)`` followed by ``INSERT``.
     Both sides shuffle once on the key; applying the same updates twice gives the same rows.
     """
-    kept = join_skipping_nulls(target, updates.select(*keys), keys, "left_anti")
+    kept = target.join(updates.select(*keys), keys, "left_anti").select(*target.columns)
     return kept.unionByName(updates.select(*target.columns))
 
 
-VERSION_COLUMN = "version"
+BUCKET = "bucket"
+BUCKETS = 64
 
 
-def publish_partitions(df: DataFrame, table_path: str, column: str) -> list[str]:
-    """Publish new versions of the partitions of ``column`` present in ``df``; other
-    partitions are untouched. Returns the published partition paths.
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder in the shared one and read it back, so that its rows stay as
+    they are whatever happens to its sources."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-    One write job stages every partition, then each is renamed into
-    ``<table>/<column>=<value>/version=<id>``. Nothing is deleted: readers take the newest
-    version of each partition, so a replayed write simply supersedes its earlier attempt.
-    """
-    spark = df.sparkSession
-    table_path = table_path.rstrip("/")
-    version = f"{VERSION_PREFIX}{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    staging = f"{table_path}/_staging/{version}"
-    df.write.mode("errorifexists").partitionBy(column).parquet(staging)
-    fs, _ = _fs(spark, staging)
-    jvm = spark.sparkContext._jvm
-    published = []
-    for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging)):
-        name = st.getPath().getName()
-        if not st.isDirectory() or not name.startswith(f"{column}="):
-            continue
-        parent = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}")
-        fs.mkdirs(parent)
-        final = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}/{VERSION_COLUMN}={version}")
-        if not fs.rename(st.getPath(), final):
-            raise RuntimeError(f"could not publish {st.getPath()} as {final}")
-        published.append(final.toString())
-    # The staging folder was created by this call and now holds only the writer's marker file.
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
-    return published
-
-
-def latest_partition_paths(spark: SparkSession, table_path: str, column: str, values=None) -> list[str]:
-    """Newest version folder of each partition (of the given values only, when given)."""
-    table_path = table_path.rstrip("/")
-    fs, root = _fs(spark, table_path)
+
+def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows of a plain, partitioned or bucketed table; none before its first write."""
+    fs, root = _fs(spark, path)
     if not fs.exists(root):
-        return []
-    jvm = spark.sparkContext._jvm
-    if values is None:
-        # One listing for the whole table: every version folder of every partition.
-        pattern = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{column}=*/{VERSION_COLUMN}=*")
-        newest: dict[str, str] = {}
-        for st in fs.globStatus(pattern) or []:
-            part, version = st.getPath().getParent().getName(), st.getPath().getName()
-            if version > newest.get(part, ""):
-                newest[part] = version
-        return [f"{table_path}/{part}/{version}" for part, version in sorted(newest.items())]
-    names = [f"{column}={v}" for v in values]
-    paths = []
-    for name in names:
-        folder = jvm.org.apache.hadoop.fs.Path(f"{table_path}/{name}")
-        if not fs.exists(folder):
-            continue
-        versions = sorted(
-            st.getPath().getName() for st in fs.listStatus(folder) if st.getPath().getName().startswith(f"{VERSION_COLUMN}=")
-        )
-        if versions:
-            paths.append(f"{table_path}/{name}/{versions[-1]}")
-    return paths
-
-
-def read_partitions(spark: SparkSession, table_path: str, column: str, values=None, schema=None) -> DataFrame | None:
-    """The newest version of each partition (or of the given values), with ``column`` restored;
-    None when none exists. ``schema`` lists the data columns (without ``column``)."""
-    paths = latest_partition_paths(spark, table_path, column, values)
-    if not paths:
-        return None
-    reader = spark.read.option("basePath", table_path.rstrip("/"))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(*paths).drop(VERSION_COLUMN)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
-def join_skipping_nulls(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
-    """``left.join(right, keys, how)`` for left, left-anti and left-semi joins, with rows whose
-    key is NULL kept out of the shuffle.
+def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions of ``column`` that ``df`` has rows for; the others are not touched.
 
-    A NULL key never matches, and all NULL keys would hash to one shuffle partition (guest
-    orders or events without an id can be a large share of a table), so those rows bypass the
-    join: a left join passes them on with NULL right-hand columns, an anti join passes them on
-    unchanged, and a semi join drops them.
+    Each partition is replaced when all tasks are done, so a failed job changes nothing.
+    """
+    df.hint("rebalance", F.col(column)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+
+
+def merge_into_buckets(
+    updates: DataFrame,
+    path: str,
+    key: Column,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    buckets: int = BUCKETS,
+) -> None:
+    """Change the rows of a table to ``merge(stored, updates)``, reading and writing only the buckets
+    that ``updates`` fall into.
+
+    The table is partitioned by a hash of ``key`` into ``buckets`` parts, a number that must stay
+    the same; take one that keeps a bucket within a few gigabytes. ``merge`` may only change stored rows
+    that share a bucket with an update. Applying the same updates again must give the same rows,
+    as a job that was stopped applies them again.
     """
-    if how not in ("left", "left_anti", "left_semi"):
-        raise ValueError("how must be 'left', 'left_anti' or 'left_semi'")
-    has_key = F.lit(True)
-    for k in keys:
-        has_key = has_key & F.col(k).isNotNull()
-    joined = left.where(has_key).join(right, keys, how)
-    if how == "left_semi":
-        return joined
-    rest = left.where(~has_key)
-    return joined.unionByName(rest, allowMissingColumns=(how == "left"))
+    spark = updates.sparkSession
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    updates = stage(updates.withColumn(BUCKET, bucket), "updates")
+    touched = [row[0] for row in updates.select(BUCKET).distinct().collect()]
+    fields = [field for field in updates.schema if field.name != BUCKET]
+    stored = read_stored(spark, path, updates.schema).where(F.col(BUCKET).isin(touched)).select(*[f.name for f in fields])
+    merged = merge(stored, updates.drop(BUCKET))
+    overwrite_partitions(merged.withColumn(BUCKET, bucket), path, BUCKET)

@@ -16,24 +16,16 @@ from pyspark.sql import types as T
 
 from marketlens.operators import ingest
 from marketlens.sources import feed
-from marketlens.sources.tables import publish, read_published
+from marketlens.sources.tables import stage
 from marketlens.streaming.common import run_available, write_batch
 
 
-def process_feed_batch(
-    spark: SparkSession, lines: DataFrame, batch_id: int, events_path: str, state_dir: str, events_schema: T.StructType, now: dt.datetime | None
-) -> None:
-    classified = feed.classify_lines(lines).persist()
+def process_feed_batch(spark: SparkSession, lines: DataFrame, batch_id: int, events_path: str, state_dir: str, now: dt.datetime | None) -> None:
+    classified = stage(feed.classify_lines(lines), "feed-lines")
     write_batch(feed.quarantined(classified), f"{state_dir}/quarantine", batch_id)
-    new_events = ingest.normalize_feed_events(feed.parsed_events(classified))
-    target = read_published(spark, events_path, events_schema)
-    if target is None:
-        target = spark.createDataFrame([], events_schema)
-    publish(ingest.apply_feed_files(target, new_events), events_path)
+    ingest.merge_feed_events(ingest.normalize_feed_events(feed.parsed_events(classified)), events_path)
     loaded_at = F.lit(now).cast("timestamp") if now else F.current_timestamp()
-    files = feed.feed_files(lines).withColumn("loaded_at_utc", loaded_at)
-    write_batch(files, f"{state_dir}/ledger", batch_id)
-    classified.unpersist()
+    write_batch(feed.feed_files(classified).withColumn("loaded_at_utc", loaded_at), f"{state_dir}/ledger", batch_id)
 
 
 def feed_stream(
@@ -41,7 +33,6 @@ def feed_stream(
     landing_dir: str,
     lines_schema: T.StructType,
     events_path: str,
-    events_schema: T.StructType,
     state_dir: str,
     max_files_per_trigger: int | None = None,
     now: dt.datetime | None = None,
@@ -53,7 +44,7 @@ def feed_stream(
     lines = reader.parquet(landing_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_feed_batch(spark, batch, batch_id, events_path, state_dir, events_schema, now)
+        process_feed_batch(spark, batch, batch_id, events_path, state_dir, now)
 
     query = (
         lines.writeStream.foreachBatch(handle)

@@ -6,9 +6,9 @@ its predecessor is therefore always kept, so a batch of new hits can only change
 days it lands hits in and on the day after each of them.
 
 Each micro-batch adds its stitched, parsed candidates to a store partitioned by event day,
-recomputes the flags of the affected days reading the day before each as context, and publishes
-new versions of just those day partitions of the flagged-touches table (``read_touches``
-returns its kept rows). Partitions are versioned, never overwritten in place. Work per batch grows with the days it touches, not with the history.
+recomputes the flags of the affected days reading the day before each as context, and replaces
+just those day partitions of the flagged-touches table (``read_touches`` returns its kept rows).
+Work per batch grows with the days it touches, not with the history.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import touches as tc
-from marketlens.sources.tables import publish_partitions, read_partitions
+from marketlens.sources.tables import overwrite_partitions, read_stored, stage
 from marketlens.streaming.common import run_available
 
 DAY = "day"
@@ -38,34 +38,27 @@ def affected_days(new_days: set[dt.date]) -> tuple[list[dt.date], list[dt.date]]
 
 
 def process_hits_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stitching: DataFrame, state_dir: str, touches_path: str) -> None:
-    """Store one micro-batch of hits and republish the touch days it can change."""
+    """Store one micro-batch of hits and replace the touch days it can change."""
     store = f"{state_dir}/candidates"
-    fresh = _with_day(tc.touch_candidates(batch, stitching)).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    fresh = stage(_with_day(tc.touch_candidates(batch, stitching)).withColumn("batch_id", F.lit(batch_id).cast("long")), "fresh-hits")
     new_days = {r[DAY] for r in fresh.select(DAY).distinct().collect()}
     if not new_days:
-        fresh.unpersist()
         return
     changed, read = affected_days(new_days)
-    stored = read_partitions(spark, store, DAY, [d.isoformat() for d in read], fresh.drop(DAY).schema)
-    if stored is not None:
-        # A replay of this batch replaces its own earlier rows instead of adding them twice.
-        stored = stored.where(F.col("batch_id") != F.lit(batch_id)).select(*fresh.columns)
-    context = fresh if stored is None else stored.unionByName(fresh)
-    context = context.persist()
-    publish_partitions(context.where(F.col(DAY).isin(sorted(new_days))), store, DAY)
+    # A replay of this batch replaces its own earlier rows instead of adding them twice.
+    stored = read_stored(spark, store, fresh.schema).where(F.col(DAY).isin(read) & (F.col("batch_id") != batch_id))
+    context = stage(stored.unionByName(fresh), "hits")
+    overwrite_partitions(context.where(F.col(DAY).isin(sorted(new_days))), store, DAY)
     flagged = _with_day(tc.flag_repeats(context.drop("batch_id", DAY)))
-    # Every changed day that has hits is republished whole (repeats included, flagged), so a
+    # Every changed day that has hits is replaced whole (repeats included, flagged), so a
     # day whose touches all turn into repeats is replaced rather than left stale.
     rows = flagged.where(F.col(DAY).isin(changed)).select(*tc.TOUCH_COLUMNS, "is_repeat", DAY)
-    publish_partitions(rows, touches_path, DAY)
-    context.unpersist()
-    fresh.unpersist()
+    overwrite_partitions(rows, touches_path, DAY)
 
 
 def read_touches(spark: SparkSession, touches_path: str) -> DataFrame:
     """The touches table maintained by ``touches_stream`` (its kept rows)."""
-    rows = read_partitions(spark, touches_path, DAY)
-    return rows.where(~F.col("is_repeat")).select(*tc.TOUCH_COLUMNS)
+    return spark.read.parquet(touches_path).where(~F.col("is_repeat")).select(*tc.TOUCH_COLUMNS)
 
 
 def touches_stream(

@@ -7,8 +7,7 @@ import json
 
 from marketlens.operators import ingest
 from marketlens.plans import feed as plans
-from marketlens.sources import feed
-from marketlens.sources.tables import read_partitions
+from marketlens.sources import feed, tables
 
 UTC = dt.timezone.utc
 LINES = "object_key string, last_modified_utc timestamp, line_no int, line string"
@@ -102,7 +101,7 @@ def test_load_publishes_then_records_and_replays_idempotently(spark, scratch, tm
     assert [(r.event_id, r.source_key) for r in first.collect()] == [("1", "landing/b.gz")]
     again = plans.load_event_feed(spark, str(tables), *paths, now)
     assert [tuple(r) for r in again.collect()] == [tuple(r) for r in first.collect()]
-    assert read_partitions(spark, f"{scratch}/quarantine", "object_key").count() == 1
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
 def test_staged_csv_round_trip_is_exact(spark, scratch):
@@ -162,7 +161,7 @@ def test_loading_landed_files_twice_changes_nothing(spark, scratch):
     assert first == [("1", "landing/b.json.gz", 5.0), ("2", "landing/a.json.gz", None)]
     again = sorted((r.event_id, r.source_key, r.value) for r in plans.load_event_files(spark, landing, *out).collect())
     assert again == first
-    assert read_partitions(spark, f"{scratch}/quarantine", "object_key").count() == 1
+    assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
 def test_reading_the_feed_can_write_its_quarantine(spark, scratch, tmp_path):
@@ -172,5 +171,32 @@ def test_reading_the_feed_can_write_its_quarantine(spark, scratch, tmp_path):
     df.write.parquet(str(tables / "feed_lines.parquet"))
     events = plans.read_event_feed(spark, str(tables), quarantine_path=f"{scratch}/q")
     assert [r.event_uid for r in events.collect()] == ["1"]
-    bad = read_partitions(spark, f"{scratch}/q", "object_key").collect()
+    bad = spark.read.parquet(f"{scratch}/q").collect()
     assert [(r.object_key, r.line_no) for r in bad] == [("landing/a.gz", 2)]
+
+
+def test_a_load_is_recorded_once_also_after_a_stop(spark, scratch, monkeypatch):
+    """Files sort otherwise than they were modified, so the cursor alone would load some again."""
+    # made-up feed files, one with an event that has no id
+    df = lines_df(spark, {"landing/a.gz": [line("1")], "landing/c.gz": [line(None), line("2"), "{cut"], "landing/b.gz": [line("1", value=3.0)]})
+    landed = spark.createDataFrame([], plans.LEDGER_SCHEMA)
+    out = [f"{scratch}/events", f"{scratch}/ledger", f"{scratch}/quarantine"]
+
+    def load():
+        return sorted(map(str, plans.load_feed_lines(spark, df, landed, *out).collect()))
+
+    def stop(*_):
+        raise RuntimeError("made-up failure")
+
+    for module, step in ((plans, "overwrite_partitions"), (ingest, "merge_into_buckets"), (tables, "overwrite_partitions"), (plans, "append")):
+        with monkeypatch.context() as patch:
+            patch.setattr(module, step, stop)
+            try:
+                load()
+            except RuntimeError:
+                pass
+    first = load()
+    assert len(first) == 3
+    assert load() == first and load() == first
+    assert spark.read.parquet(out[1]).count() == 3
+    assert spark.read.parquet(out[2]).count() == 1

@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import pytest
 
+from marketlens.operators import marketing as mk
+from marketlens.operators import touches as tc
 from marketlens.plans import lifetime, marketing, monitoring, touches
+from marketlens.sources.tables import read_table
 from tests.conftest import data_dir
 
 
@@ -13,14 +16,24 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def hits(spark):
+    return read_table(spark, data_dir("sf0.01"), "web_hits"), read_table(spark, data_dir("sf0.01"), "visitor_map")
+
+
+def kpis(spark, tables_dir):
+    tables = [read_table(spark, tables_dir, name) for name in ("ad_spend", "source_map", "members", "shop_orders")]
+    return mk.performance_by_source(*tables, marketing.KPI_START, marketing.KPI_END)
+
+
 @pytest.mark.parametrize(
     "job",
-    [marketing.performance_by_source, marketing.performance_by_channel, touches.utm_touches,
+    [kpis, lambda spark, _: tc.utm_touches(*hits(spark)), marketing.performance_by_channel,
      touches.last_touch_attribution, lifetime.customer_value, lifetime.cohort_retention, monitoring.run_health_daily],
-    ids=lambda j: j.__name__,
+    ids=["performance_by_source", "utm_touches", "performance_by_channel", "last_touch_attribution", "customer_value", "cohort_retention", "run_health_daily"],
 )
 def test_no_pair_generating_joins(spark, job):
     plan = plan_text(job(spark, data_dir("sf0.01")))
+    assert "Join" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
@@ -31,6 +44,16 @@ def test_order_filter_and_columns_reach_the_scan(spark):
 
 
 def test_first_hit_per_hour_is_limited_before_the_shuffle(spark):
-    plan = plan_text(touches.utm_touches(spark, data_dir("sf0.01")))
+    plan = plan_text(tc.utm_touches(*hits(spark)))
     assert "WindowGroupLimit" in plan
     assert "page_path" not in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(kpis, "shop_orders"), (marketing.orders_by_source, "shop_orders"), (marketing.performance_by_channel, "shop_orders"),
+     (touches.drop_repeat_utm_hits, "web_hits"), (lambda spark, _: tc.utm_touches(*hits(spark)), "web_hits")],
+    ids=["performance_by_source", "orders_by_source", "performance_by_channel", "drop_repeat_utm_hits", "utm_touches"],
+)
+def test_large_tables_are_scanned_at_most_twice(spark, job, table):
+    assert 1 <= plan_text(job(spark, data_dir("sf0.01"))).count(f"{table}.parquet") <= 2

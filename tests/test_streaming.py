@@ -10,7 +10,7 @@ from marketlens.operators import ingest
 from marketlens.operators import touches as tc
 from marketlens.plans import feed as feed_plans
 from marketlens.sources import feed
-from marketlens.sources.tables import read_partitions, read_published, read_table
+from marketlens.sources.tables import read_stored, read_table
 from marketlens.streaming.feed import feed_stream
 from marketlens.streaming.touches import read_touches, touches_stream
 from tests.conftest import data_dir
@@ -47,10 +47,10 @@ def test_feed_stream_equals_loading_all_files(spark, scratch):
     tagged = lines.join(files, "object_key")
     parts = [tagged.where(F.col("_c") == i + 1).drop("_c").repartition("object_key") for i in range(4)]
     land(parts, f"{scratch}/landing",
-         lambda: feed_stream(spark, f"{scratch}/landing", lines.schema, f"{scratch}/events", feed_plans.EVENTS_SCHEMA, f"{scratch}/state"))
+         lambda: feed_stream(spark, f"{scratch}/landing", lines.schema, f"{scratch}/events", f"{scratch}/state"))
     expected = ingest.latest_file_rows(ingest.normalize_feed_events(feed.read_event_feed(lines)))
-    assert same(read_published(spark, f"{scratch}/events", feed_plans.EVENTS_SCHEMA), expected)
-    ledger = read_partitions(spark, f"{scratch}/state/ledger", "batch_id")
+    assert same(read_stored(spark, f"{scratch}/events", feed_plans.EVENTS_SCHEMA), expected)
+    ledger = spark.read.parquet(f"{scratch}/state/ledger")
     assert ledger.count() == files.count() and ledger.select("object_key").distinct().count() == files.count()
 
 

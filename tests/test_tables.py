@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from marketlens.sources.tables import publish, read_published, upsert_by_key
+from pathlib import Path
+
+from pyspark.sql import functions as F
+
+from marketlens.sources.tables import merge_into_buckets, overwrite_partitions, publish, read_published, read_stored, upsert_by_key
 
 
 def test_publish_versions_and_reads_the_newest(spark, scratch):
@@ -22,12 +26,41 @@ def test_upsert_replaces_keys_keeps_update_repeats_and_is_idempotent(spark):
     assert sorted(map(tuple, twice.collect()), key=str) == sorted(expected + [(None, "u")], key=str)
 
 
-def test_partition_versions_supersede_without_deleting(spark, scratch):
-    from marketlens.sources.tables import publish_partitions, read_partitions
-
+def test_partitions_without_new_rows_are_left_alone(spark, scratch):
     path = f"{scratch}/p"
-    assert read_partitions(spark, path, "k") is None
-    publish_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, "k")
-    publish_partitions(spark.createDataFrame([(2, "c")], "k int, v string"), path, "k")
-    assert sorted(map(tuple, read_partitions(spark, path, "k").select("k", "v").collect())) == [(1, "a"), (2, "c")]
-    assert [tuple(r) for r in read_partitions(spark, path, "k", values=[1, 3]).select("k", "v").collect()] == [(1, "a")]
+    overwrite_partitions(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string"), path, "k")
+    overwrite_partitions(spark.createDataFrame([(2, "c")], "k int, v string"), path, "k")
+    assert sorted(map(tuple, spark.read.parquet(path).select("k", "v").collect())) == [(1, "a"), (2, "c")]
+
+
+def files(path):
+    """Data files of a bucketed table by bucket."""
+    return {folder.name: sorted(f.name for f in folder.iterdir() if f.suffix == ".parquet") for folder in Path(path).glob("bucket=*")}
+
+
+def test_a_small_update_writes_only_its_buckets(spark, scratch):
+    def upsert(rows):
+        updates = spark.createDataFrame(rows, "id long, v string")
+        merge_into_buckets(updates, f"{scratch}/t", F.col("id"), lambda stored, new: upsert_by_key(stored, new, ["id"]))
+        return {r.id: r.v for r in read_stored(spark, f"{scratch}/t", updates.schema).collect()}
+
+    assert upsert([(i, "old") for i in range(500)]) == dict.fromkeys(range(500), "old")
+    before = files(f"{scratch}/t")
+    assert len(before) == 64
+    assert upsert([(7, "new"), (1000, "new")]) == {i: "old" for i in range(500)} | {7: "new", 1000: "new"}
+    after = files(f"{scratch}/t")
+    hashed = spark.createDataFrame([(7,), (1000,)], "id long").select(F.pmod(F.xxhash64("id"), F.lit(64)))
+    assert {bucket for bucket in after if after[bucket] != before[bucket]} == {f"bucket={r[0]}" for r in hashed.collect()}
+
+
+def test_an_update_reads_only_its_buckets(spark, scratch):
+    rows = spark.range(500).withColumn("v", F.lit("old"))
+    merge_into_buckets(rows, f"{scratch}/t", F.col("id"), lambda _, new: new)
+    plans = []
+
+    def merge(stored, new):
+        plans.append(stored._jdf.queryExecution().executedPlan().toString())
+        return upsert_by_key(stored, new, ["id"])
+
+    merge_into_buckets(rows.where("id = 7"), f"{scratch}/t", F.col("id"), merge)
+    assert "PartitionFilters: [isnotnull(bucket" in plans[0]
