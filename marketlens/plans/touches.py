@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.columns import query_param
+from marketlens.operators import identities
 from marketlens.operators import touches as tc
 from marketlens.session import utc_session
 from marketlens.sources.tables import merge_into_buckets, read_stored, read_table, replace_table, upsert_by_key
@@ -32,6 +33,12 @@ def stitch_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("event_id", "visitor_id", "stitched_id", "event_time_utc", "referrer_url_querystring")
 
 
+def resolve_identities(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """One person per visitor, through any chain of shared accounts; replaces the table at ``target``."""
+    _, stitching = _hits(spark, tables_dir)
+    return replace_table(identities.resolve_identities(stitching), target, "identities")
+
+
 def extract_utm_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five UTM fields of every hit."""
     hits, _ = _hits(spark, tables_dir)
