@@ -83,6 +83,36 @@ def flag_repeats(rows: DataFrame, hours: int = REPEAT_HOURS) -> DataFrame:
     return first.unionByName(later).drop("_hour", "_rank")
 
 
+def first_hits(candidates: DataFrame) -> DataFrame:
+    """The first hit of each person and source in every hour; all others are repeats.
+
+    Taking the first hits of parts of the clickstream, and then those of the parts together, gives the
+    same rows.
+    """
+    in_hour = Window.partitionBy("stitched_id", "utm_source", hour_index("event_time_utc")).orderBy("event_time_utc", "event_id")
+    return candidates.withColumn("_rank", F.row_number().over(in_hour)).where("_rank = 1").drop("_rank")
+
+
+def drop_repeats_by_hours(firsts: DataFrame) -> DataFrame:
+    """``first_hits`` that are no repeats, by a mask of the hours in which the person had hits.
+
+    Each person, source and day has one number whose bits stand for the hours of that day and the
+    day before. Bits are merged with OR, so no hits are sorted, and a hit is a repeat if any of
+    the 23 bits before its own is set.
+    """
+    hours = firsts.withColumn("_hour", hour_index("event_time_utc"))
+    hours = hours.withColumn("_day", F.floor(F.col("_hour") / 24)).withColumn("_bit", F.expr("CAST(pmod(_hour, 24) AS INT)"))
+    days = hours.select(
+        F.col("stitched_id").alias("_person"),
+        F.col("utm_source").alias("_source"),
+        F.expr("inline(array(struct(_day AS _mask_day, shiftleft(1L, _bit + 24) AS _mask), struct(_day + 1 AS _mask_day, shiftleft(1L, _bit) AS _mask)))"),
+    )
+    masks = days.groupBy("_person", "_source", "_mask_day").agg(F.bit_or("_mask").alias("_mask"))
+    same = F.col("stitched_id").eqNullSafe(F.col("_person")) & F.col("utm_source").eqNullSafe(F.col("_source"))
+    seen = hours.join(masks, same & (F.col("_day") == F.col("_mask_day")))
+    return seen.where(f"shiftright(_mask, _bit + 1) & {(1 << REPEAT_HOURS - 1) - 1} = 0").select(*firsts.columns)
+
+
 def utm_touches(hits: DataFrame, stitching: DataFrame) -> DataFrame:
     """One row per kept campaign touch, columns as ``TOUCH_COLUMNS``."""
     flagged = flag_repeats(touch_candidates(hits, stitching))

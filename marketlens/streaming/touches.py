@@ -1,64 +1,24 @@
 """Campaign touches maintained as clickstream hits land.
 
-A hit's repeat flag depends only on its predecessor in its (person, source) group, and only
-when that predecessor lies fewer than 24 hour boundaries back. A hit two or more UTC days after
-its predecessor is therefore always kept, so a batch of new hits can only change flags on the
-days it lands hits in and on the day after each of them.
-
-Each micro-batch adds its stitched, parsed candidates to a store partitioned by event day,
-recomputes the flags of the affected days reading the day before each as context, and replaces
-just those day partitions of the flagged-touches table (``read_touches`` returns its kept rows).
-Work per batch grows with the days it touches, not with the history.
+Within an hour, only a person's first hit from a source can be a touch, and whether it is one depends
+only on the hours before. So each micro-batch appends its first hits per hour to a log and never
+reads or changes what is stored. ``read_touches`` marks the hours each person was seen in, and a late
+hit thereby changes its own flag and the next one, whenever it lands.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators import touches as tc
-from marketlens.sources.tables import overwrite_partitions, read_stored, stage
-from marketlens.streaming.common import run_available
-
-DAY = "day"
-
-
-def _with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn(DAY, F.to_date("event_time_utc"))
-
-
-def affected_days(new_days: set[dt.date]) -> tuple[list[dt.date], list[dt.date]]:
-    """(days whose touches can change, days to read: those plus the day before each)."""
-    changed = sorted(new_days | {d + dt.timedelta(days=1) for d in new_days})
-    read = sorted(set(changed) | {d - dt.timedelta(days=1) for d in changed})
-    return changed, read
-
-
-def process_hits_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stitching: DataFrame, state_dir: str, touches_path: str) -> None:
-    """Store one micro-batch of hits and replace the touch days it can change."""
-    store = f"{state_dir}/candidates"
-    fresh = stage(_with_day(tc.touch_candidates(batch, stitching)).withColumn("batch_id", F.lit(batch_id).cast("long")), "fresh-hits")
-    new_days = {r[DAY] for r in fresh.select(DAY).distinct().collect()}
-    if not new_days:
-        return
-    changed, read = affected_days(new_days)
-    # A replay of this batch replaces its own earlier rows instead of adding them twice.
-    stored = read_stored(spark, store, fresh.schema).where(F.col(DAY).isin(read) & (F.col("batch_id") != batch_id))
-    context = stage(stored.unionByName(fresh), "hits")
-    overwrite_partitions(context.where(F.col(DAY).isin(sorted(new_days))), store, DAY)
-    flagged = _with_day(tc.flag_repeats(context.drop("batch_id", DAY)))
-    # Every changed day that has hits is replaced whole (repeats included, flagged), so a
-    # day whose touches all turn into repeats is replaced rather than left stale.
-    rows = flagged.where(F.col(DAY).isin(changed)).select(*tc.TOUCH_COLUMNS, "is_repeat", DAY)
-    overwrite_partitions(rows, touches_path, DAY)
+from marketlens.streaming.common import run_available, write_batch
 
 
 def read_touches(spark: SparkSession, touches_path: str) -> DataFrame:
-    """The touches table maintained by ``touches_stream`` (its kept rows)."""
-    return spark.read.parquet(touches_path).where(~F.col("is_repeat")).select(*tc.TOUCH_COLUMNS)
+    """The campaign touches among all hits the stream has taken in."""
+    log = spark.read.parquet(touches_path).select(*tc.TOUCH_COLUMNS)
+    return tc.drop_repeats_by_hours(tc.first_hits(log))
 
 
 def touches_stream(
@@ -78,7 +38,7 @@ def touches_stream(
     hits = reader.parquet(hits_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        process_hits_batch(spark, batch, batch_id, stitching, state_dir, touches_path)
+        write_batch(tc.first_hits(tc.touch_candidates(batch, stitching)), touches_path, batch_id)
 
     query = (
         hits.writeStream.foreachBatch(handle)

@@ -11,6 +11,7 @@ from marketlens.operators import touches as tc
 from marketlens.plans import feed as feed_plans
 from marketlens.sources import feed
 from marketlens.sources.tables import read_stored, read_table
+from marketlens.streaming import touches as touches_module
 from marketlens.streaming.feed import feed_stream
 from marketlens.streaming.touches import read_touches, touches_stream
 from tests.conftest import data_dir
@@ -65,3 +66,44 @@ def test_late_hit_that_turns_a_day_into_repeats(spark, scratch):
     land([first, late], f"{scratch}/landing",
          lambda: touches_stream(spark, f"{scratch}/landing", first.schema, stitching, f"{scratch}/state", f"{scratch}/touches"))
     assert [r.event_id for r in read_touches(spark, f"{scratch}/touches").collect()] == [2]
+
+
+def test_a_late_hit_changes_only_its_own_and_the_next_touch(spark, scratch):
+    """Made-up hits of one person 30 hours apart, which are all touches at first."""
+    import datetime as dt
+
+    start = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    schema = "event_id long, visitor_id string, event_time_utc timestamp, loaded_at_utc timestamp, page_path string, referrer_url_querystring string"
+
+    def hits(hours):
+        return spark.createDataFrame([(h, "v", start + dt.timedelta(hours=h), start, "/", "utm_source=s") for h in hours], schema)
+
+    def touches():
+        touches_stream(spark, f"{scratch}/landing", hits([]).schema, stitching, f"{scratch}/state", f"{scratch}/touches")
+        return sorted(r.event_id for r in read_touches(spark, f"{scratch}/touches").collect())
+
+    stitching = spark.createDataFrame([], "visitor_id string, user_id string")
+    hits([0, 30, 60, 90, 120]).write.parquet(f"{scratch}/landing")
+    assert touches() == [0, 30, 60, 90, 120]
+    hits([37]).write.mode("append").parquet(f"{scratch}/landing")
+    assert touches() == [0, 30, 90, 120]
+    hits([-24, 143]).write.mode("append").parquet(f"{scratch}/landing")
+    assert touches() == [-24, 0, 30, 90, 120]
+
+
+def test_a_replayed_batch_changes_nothing(spark, scratch, monkeypatch):
+    hits, stitching = read_table(spark, data_dir("odd"), "web_hits"), read_table(spark, data_dir("odd"), "visitor_map")
+    hits.write.parquet(f"{scratch}/landing")
+    run = lambda: touches_stream(spark, f"{scratch}/landing", hits.schema, stitching, f"{scratch}/state", f"{scratch}/touches")
+    written = touches_module.write_batch
+
+    def write_and_stop(*args):
+        written(*args)
+        raise RuntimeError("made-up failure")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(touches_module, "write_batch", write_and_stop)
+        with pytest.raises(Exception):
+            run()
+    run()
+    assert same(read_touches(spark, f"{scratch}/touches"), tc.utm_touches(hits, stitching))
