@@ -4,7 +4,7 @@ Each snapshot row carries ``key``, a fingerprint of its property values. Users w
 fingerprint changed (or is missing on either side) since the last delivered snapshot get one
 profile-update envelope; envelopes are cut into request bodies of at most 2,000 profiles and
 delivered from the executors with bounded retries. Only after every batch succeeds does the
-last-delivered snapshot advance, so delivery is at least once and a failed run resends.
+last-delivered snapshot advance.
 """
 
 from __future__ import annotations
@@ -106,7 +106,11 @@ def batch_payloads(payload_rows: DataFrame, size: int = BATCH_SIZE) -> DataFrame
 
 
 class DeliveryError(RuntimeError):
-    """A batch could not be delivered."""
+    """A batch could not be delivered; carries the last status and the number of attempts."""
+
+    def __init__(self, message: str, status: int, attempts: int):
+        super().__init__(message)
+        self.status, self.attempts = status, attempts
 
 
 @dataclass(frozen=True)
@@ -132,8 +136,8 @@ def deliver_one(body: str, send: Callable[[str], int], policy: RetryPolicy, slee
             if attempt < policy.attempts:
                 sleep(policy.wait(attempt))
             continue
-        raise DeliveryError(f"batch rejected with status {status}")
-    raise DeliveryError(f"batch still failing after {policy.attempts} attempts (last status {status})")
+        raise DeliveryError(f"batch rejected with status {status}", status, attempt)
+    raise DeliveryError(f"batch still failing after {policy.attempts} attempts (last status {status})", status, policy.attempts)
 
 
 def deliver_batches(
@@ -146,8 +150,9 @@ def deliver_batches(
     """Deliver every batch from the executors; one receipt row (batch_id, n_profiles, status,
     attempts) per batch. ``send`` must be picklable; it posts one body and returns the HTTP
     status. ``max_senders`` caps how many tasks post at once (the endpoint's rate limit).
-    Lazy: the batches are sent when the receipts are computed, so callers write the receipts
-    once. A failing batch fails the job."""
+    A batch that could not be delivered has the last status other than 200, so that the others keep
+    their receipts. Lazy: the batches are sent when the receipts are computed, so callers write the
+    receipts once."""
 
     ship_package(batches.sparkSession)
     if max_senders:
@@ -157,7 +162,10 @@ def deliver_batches(
         for pdf in frames:
             out = []
             for batch_id, n, body in zip(pdf["batch_id"], pdf["n_profiles"], pdf["body"]):
-                status, attempts = deliver_one(body, send, policy, sleep)
+                try:
+                    status, attempts = deliver_one(body, send, policy, sleep)
+                except DeliveryError as error:
+                    status, attempts = error.status, error.attempts
                 out.append((batch_id, n, status, attempts))
             yield pd.DataFrame(out, columns=["batch_id", "n_profiles", "status", "attempts"])
 
@@ -166,6 +174,6 @@ def deliver_batches(
 
 def advance_snapshot(previous: DataFrame, changed: DataFrame) -> DataFrame:
     """Previous rows of users not among the changed ones, plus every changed row; users missing
-    from the current snapshot keep their previous row."""
+    from the current snapshot keep their previous row, with NULL in columns that are new."""
     kept = previous.join(changed.select("user_id"), "user_id", "left_anti")
-    return kept.unionByName(changed.select(*previous.columns))
+    return changed.unionByName(kept, allowMissingColumns=True).select(*changed.columns)

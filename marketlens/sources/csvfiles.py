@@ -46,3 +46,14 @@ def escape_text(df: DataFrame) -> DataFrame:
 def unescape_text(df: DataFrame) -> DataFrame:
     """Undo ``escape_text`` after reading."""
     return _map_text(df, "\\\\", "\\")
+
+
+def typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns read by header name as those of ``schema``; absent ones become NULL."""
+    raw, columns = unescape_text(raw), []
+    for field in schema.fields:
+        column = F.col(field.name) if field.name in raw.columns else F.lit(None)
+        if isinstance(field.dataType, T.TimestampType):
+            column = F.to_timestamp(column.cast("string"), TIMESTAMP_FORMAT)
+        columns.append(column.cast(field.dataType).alias(field.name))
+    return raw.select(*columns)

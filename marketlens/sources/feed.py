@@ -109,19 +109,7 @@ def load_csv(spark, stage_dir: str, target_schema: T.StructType) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(stage_dir)
     )
-    raw = csvfiles.unescape_text(raw)
-    cols = []
-    for f in target_schema.fields:
-        if f.name in raw.columns:
-            c = F.col(f.name)
-            if isinstance(f.dataType, T.TimestampType):
-                c = F.to_timestamp(c, csvfiles.TIMESTAMP_FORMAT)
-            elif not isinstance(f.dataType, T.StringType):
-                c = c.cast(f.dataType)
-            cols.append(c.alias(f.name))
-        else:
-            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-    return raw.select(*cols)
+    return csvfiles.typed(raw, target_schema)
 
 
 def list_feed_files(spark, landing_dir: str, after: str | None = None, prefix: str | None = None) -> DataFrame:

@@ -26,9 +26,12 @@ def write_snapshot(df: DataFrame, path: str) -> str:
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The latest snapshot export read with ``schema``, or None when none was written."""
+    """The latest snapshot export with the columns of ``schema``, or None when none was written.
+
+    Columns are found by their names; one that the export does not have yet is NULL.
+    """
     version = latest_version(spark, path)
     if version is None:
         return None
-    raw = spark.read.options(**_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").schema(schema).csv(version)
-    return csvfiles.unescape_text(raw)
+    raw = spark.read.options(**_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").csv(version)
+    return csvfiles.typed(raw, schema)

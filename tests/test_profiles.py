@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlens.operators import profiles as pf
 from marketlens.plans import profiles as plans
@@ -89,20 +90,20 @@ def test_failed_delivery_leaves_the_snapshot(spark, scratch):
     current, previous = snapshots(spark)
     write_snapshot(previous, f"{scratch}/snap")
     with pytest.raises(Exception):
-        plans.sync(current, previous, always(400), f"{scratch}/snap", f"{scratch}/receipts", "tok")
+        plans.sync(current, previous, always(400), f"{scratch}/snap", f"{scratch}/outbox", "tok")
     kept = read_snapshot(spark, f"{scratch}/snap", previous.schema)
     assert sorted(r.user_id for r in kept.collect()) == [1, 2, 3]
 
 
 def test_sync_advances_and_a_second_run_sends_only_null_keys(spark, scratch):
     current, previous = snapshots(spark)
-    rows, _ = plans.sync(current, previous, always(200), f"{scratch}/snap", f"{scratch}/receipts", "tok")
+    rows, _ = plans.sync(current, previous, always(200), f"{scratch}/snap", f"{scratch}/outbox", "tok")
     assert sorted(r.user_id for r in rows.collect()) == [2, 4, 5]
     nxt = read_snapshot(spark, f"{scratch}/snap", previous.schema)
     assert sorted(r.user_id for r in nxt.collect()) == [1, 2, 3, 4, 5]
-    rows2, _ = plans.sync(current, nxt, always(200), f"{scratch}/snap", f"{scratch}/receipts", "tok")
+    rows2, _ = plans.sync(current, nxt, always(200), f"{scratch}/snap", f"{scratch}/outbox", "tok")
     assert [r.user_id for r in rows2.collect()] == [5]
-    assert spark.read.parquet(f"{scratch}/receipts").count() == 2
+    assert spark.read.parquet(f"{scratch}/outbox/receipts").count() == 2
 
 
 def test_snapshot_round_trip_is_exact(spark, scratch):
@@ -112,3 +113,53 @@ def test_snapshot_round_trip_is_exact(spark, scratch):
     write_snapshot(df, f"{scratch}/snap")
     back = read_snapshot(spark, f"{scratch}/snap", df.schema)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+class Recorder:
+    """A made-up endpoint that notes each body it accepts in a file and rejects those of some users."""
+
+    def __init__(self, path, rejected=()):
+        self.path, self.rejected = path, rejected
+
+    def __call__(self, body):
+        users = sorted(p["$distinct_id"] for p in json.loads(body))
+        if set(users) & set(self.rejected):
+            return 400
+        with open(self.path, "a") as file:
+            file.write(f"{users[0]}\n")
+        return 200
+
+    def accepted(self):
+        with open(self.path) as file:
+            return sorted(map(int, file))
+
+
+def test_a_failed_delivery_goes_on_where_it_stopped(spark, scratch):
+    previous = spark.createDataFrame([profile(i, "old") for i in range(1, 9)], SCHEMA)
+    current = spark.createDataFrame([profile(i, "new") for i in range(1, 8)], SCHEMA)
+    later = spark.createDataFrame([profile(i, "newer" if i == 2 else "new") for i in range(1, 8)], SCHEMA)
+    out = [f"{scratch}/snap", f"{scratch}/outbox", "tok"]
+    first, second = Recorder(f"{scratch}/first", rejected=[3, 6]), Recorder(f"{scratch}/second")
+    with pytest.raises(pf.DeliveryError):
+        plans.sync(current, previous, first, *out, batch_size=1)
+    assert read_snapshot(spark, out[0], previous.schema) is None
+    assert first.accepted() == [1, 2, 4, 5, 7]
+    rows, following = plans.sync(later, previous, second, *out, batch_size=1)
+    assert second.accepted() == [2, 3, 6]
+    assert [r.user_id for r in rows.collect()] == [2]
+    assert {r.user_id: r.key for r in following.collect()} == {**dict.fromkeys(range(1, 8), "new"), 2: "newer", 8: "old"}
+    third = Recorder(f"{scratch}/third")
+    plans.sync(later, following, third, *out, update_all=True, batch_size=1)
+    assert third.accepted() == [1, 2, 3, 4, 5, 6, 7]
+
+
+def test_a_new_property_is_null_in_rows_kept_from_the_old_snapshot(spark, scratch):
+    previous = spark.createDataFrame([profile(1, "a"), profile(2, "b")], SCHEMA)
+    write_snapshot(previous.drop("persona"), f"{scratch}/snap")
+    current = spark.createDataFrame([profile(1, "a")], SCHEMA).select("user_id", F.lit(True).alias("is_new"), *previous.columns[1:])
+    before = read_snapshot(spark, f"{scratch}/snap", current.schema)
+    rows, following = plans.sync(current, before, always(200), f"{scratch}/snap", f"{scratch}/outbox", "tok", update_all=True)
+    assert rows.count() == 1 and following.columns == current.columns
+    assert {r.user_id: (r.is_new, r.key, r.name) for r in following.collect()} == {
+        1: (True, "a", current.first().name), 2: (None, "b", previous.where("user_id = 2").first().name)
+    }
