@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import fresh_dir
 from marketlens.sources.tables import read_table
 
+T = TypeVar("T")
+
+
+_KEPT: dict[object, object] = {}
+
+
+def kept(key: object, make: Callable[[], T]) -> T:
+    """The object for ``key``, kept for later tasks of the same worker until one asks for another.
+
+    Workers outlive the stages of a job, so only one of them, with all it remembers, is kept.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make()
+    return _KEPT[key]
+
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")

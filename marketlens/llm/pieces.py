@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from marketlens.llm.common import documents, read_bytes
+from marketlens.llm.common import documents, kept, read_bytes
 from marketlens.session import ship_package
 
 SPACE = "▁"  # stands for a space inside pieces
@@ -178,17 +178,6 @@ def decode_ids(ids: bytes, texts: list[str]) -> bytes:
     return data.decode("utf-8", "each_byte").encode()
 
 
-_LOADED: dict[int, PieceEncoder] = {}
-
-
-def _encoder(key: int, pieces: Pieces) -> PieceEncoder:
-    """The encoder of a broadcast vocabulary, kept for later tasks of the same job."""
-    if key not in _LOADED:
-        _LOADED.clear()
-        _LOADED[key] = PieceEncoder(pieces)
-    return _LOADED[key]
-
-
 def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id and ``ids``, with begin and end ids, as unsigned 32-bit integers.
 
@@ -197,11 +186,11 @@ def encode(docs: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: st
     """
     ship_package(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    key = hash(tuple(pieces.texts))
+    key = ("pieces", hash(tuple(pieces.texts)))
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        return texts.map(_encoder(key, shared.value).encode)
+        return texts.map(kept(key, lambda: PieceEncoder(shared.value)).encode)
 
     return docs.select(id_col, encoded(text_col).alias("ids"))
 

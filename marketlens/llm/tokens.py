@@ -3,19 +3,28 @@
 from __future__ import annotations
 
 import os
+import re
+import string
 from collections.abc import Iterable
 
 import numpy as np
 
-WORDS_KEPT = 1_000_000
+from marketlens.llm.common import kept
+
+WORDS_KEPT = 600_000
 WORDS_AT_ONCE = 1000
 MARK = "\x01"
+_LETTERS = "a-zÀ-ÖØ-öø-ÿ"
+_PARTS = re.compile(f"[{_LETTERS}]+|[^ {_LETTERS}][^ ]*")
+_OTHER = re.compile(f"[^\\x00-\\x7f{_LETTERS}]")
 
 
 class WordTokenizer:
     """Encodes texts with a tokenizer whose tokens never span white space.
 
-    Words between ASCII spaces and line ends are remembered, since most texts repeat them.
+    Words between ASCII spaces and line ends are remembered, since most texts repeat them. If the
+    tokenizer takes capitals as small letters, and letters apart from what follows them, so are
+    the words remembered, which leaves fewer to encode.
     """
 
     def __init__(self, definition: str):
@@ -26,6 +35,10 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
         mark = self._tokenizer.encode(MARK, add_special_tokens=False).ids
         self._mark = mark[0] if len(mark) == 1 else None
+        same = lambda pairs: all(a.tolist() == b.tolist() for a, b in zip(*map(self._encode_each, zip(*pairs))))
+        others = string.digits + string.punctuation
+        self._folds = same([(f"x{c}x", f"x{c.lower()}x") for c in string.ascii_uppercase])
+        self._parts = self._folds and same([(f"ab{c}s{c}", f"ab {c}s{c}") for c in others])
 
     def _encode_each(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(x.ids, "<u4") for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -42,25 +55,26 @@ class WordTokenizer:
             starts = [0, *[end + 4 for end in ends]]
             self._known.update((word, data[a:b]) for word, a, b in zip(group, starts, ends))
 
+    def _words(self, text: str) -> list[str]:
+        text = text.replace("\n", " ")
+        if self._folds:
+            text = text.encode().lower().decode()  # A-Z only
+        # Letters and marks of other scripts could belong to the letters before them.
+        return text.split(" ") if not self._parts or _OTHER.search(text) else _PARTS.findall(text)
+
     def encode(self, texts: Iterable[str | None], end: int | None = None) -> list[np.ndarray]:
         """Ids (uint32) of each text, followed by ``end`` when given; NULL counts as empty."""
         last = b"" if end is None else np.array([end], "<u4").tobytes()
-        words = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        words = [self._words(text) if text else [] for text in texts]
         if len(self._known) > WORDS_KEPT:
             self._known.clear()
         self._learn(list(set().union(*words).difference(self._known)))
         return [np.frombuffer(b"".join(map(self._known.__getitem__, w)) + last, "<u4") for w in words]
 
 
-_LOADED: dict[str, WordTokenizer] = {}
-
-
 def word_tokenizer(definition: str) -> WordTokenizer:
     """The tokenizer for a definition (the JSON text of its file), kept for later tasks."""
-    if definition not in _LOADED:
-        _LOADED.clear()
-        _LOADED[definition] = WordTokenizer(definition)
-    return _LOADED[definition]
+    return kept(definition, lambda: WordTokenizer(definition))
 
 
 def read_definition(path: str | None = None) -> str:

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import documents, stage
+from marketlens.llm.common import documents, kept, stage
 from marketlens.session import ship_package
 from marketlens.sources.tables import read_table
 
@@ -111,15 +111,9 @@ class _Hits(dict):
         return found
 
 
-_KEPT: dict[tuple[str, ...], _Hits] = {}
-
-
 def _hits(lexicon: tuple[str, ...]) -> _Hits:
     """The matches of a lexicon, kept for later tasks of the same worker."""
-    if lexicon not in _KEPT:
-        _KEPT.clear()
-        _KEPT[lexicon] = _Hits(Lexicon(lexicon))
-    return _KEPT[lexicon]
+    return kept(lexicon, lambda: _Hits(Lexicon(lexicon)))
 
 
 def _quoted(words: list[str], at: int) -> bool:

@@ -67,6 +67,14 @@ def test_cut_words_encode_as_the_whole_text(text):
     assert [i for w in words for i in encoding.encode_ordinary(w)] == encoding.encode_ordinary(text)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.text(alphabet=" \n'stabSÉéß÷Σς\u0301.,!1日´-_\x01", max_size=14))
+def test_remembered_words_encode_as_the_whole_text(definition, text):
+    """Made-up texts of letters, marks and capitals next to other characters."""
+    want = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids if text else []
+    assert tokens.word_tokenizer(definition).encode([text])[0].tolist() == want
+
+
 @pytest.mark.parametrize("docs", ["odd_docs", "repeated_docs", "no_docs"])
 def test_packed_sequences_hold_every_id_once(request, docs, definition, expected):
     docs = request.getfixturevalue(docs)
