@@ -139,7 +139,8 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, sample: float =
     """(lang, phrase, n) of all phrases of up to ``longest`` words that occur ``least`` times, with
     the number of all words of a language under NULL, if it is as large."""
     length = F.size(F.split("phrase", " "))
-    proposed = count_phrases(texts.sample(sample, seed=1), longest).where((F.col("n") > 1) & (length < longest))
+    # The longest phrases are part of no other, so nothing depends on proposing them.
+    proposed = count_phrases(texts.sample(sample, seed=1), longest - 1).where("n > 1 AND phrase IS NOT NULL")
     before, bits = None, phrase_bits(proposed)
     found = None
     while True:
