@@ -51,15 +51,20 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, led by as many underscores as it takes to be no column of ``df``."""
+    while name in df.columns:
+        name = f"_{name}"
+    return name
+
+
 def with_row_key(df: DataFrame, id_col: str) -> tuple[DataFrame, str]:
     """``df`` with a unique key per row, ordered as ``id_col``, and the key's column name.
 
     The ids themselves serve as keys when they are unique and not NULL. Otherwise the rows are
     sorted by id, numbered and written once, so that the numbers never change.
     """
-    name = "_row"
-    while name in df.columns:
-        name = f"_{name}"
+    name = free_name(df, "_row")
     unsure = df.groupBy(F.col(id_col).alias("id")).count().where("id IS NULL OR count > 1")
     if unsure.isEmpty():
         return df.withColumn(name, F.col(id_col).cast("long")), name

@@ -190,8 +190,8 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string")) % 5 == 0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with ``toxicity``, a score from 0 to 1 for each text.
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """``docs`` with ``score_col``, a score from 0 to 1 for each text.
 
     ``labels`` (doc_id, toxic 0 or 1) supplies the examples; at most ``LABELLED_DOCS`` of them are
     used, chosen at random by id. NULL labels are ignored; without labels of both kinds every score
@@ -222,7 +222,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             x = np.array([features(t, seen) for t in part]).reshape(len(part), 4)
             yield pd.Series(np.zeros(len(part)) if weights is None else 1 / (1 + np.exp(-weights[0] - x @ weights[1:])))
 
-    return docs.withColumn("toxicity", score(text_col))
+    return docs.withColumn(score_col, score(text_col))
 
 
 def training_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -33,3 +34,15 @@ def test_stages_keep_clean_documents(spark, scratch):
     tokenizer = Tokenizer.from_str(read_definition())
     tokens = sum(len(tokenizer.encode(t or "").ids) + 1 for _, t in want)
     assert sum(len(np.frombuffer(r.ids, "<u4")) for r in packed) == tokens
+
+
+@pytest.mark.parametrize("step", [step for _, step in corpus_pipeline.STAGES[:-1]], ids=lambda s: s.__name__)
+def test_stages_take_empty_tables_and_keep_columns_named_as_their_own(spark, scratch, step):
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    schema = "doc_id long, text string, toxicity string, spans int, kept boolean, _row string"
+    rows = [(1, "mail a@b.cd or call", "mine", 5, False, "r"), (2, None, None, 6, None, None)]
+    done = step(spark, spark.createDataFrame(rows, schema), scratch)
+    assert done.columns == ["doc_id", "text", "toxicity", "spans", "kept", "_row"]
+    assert sorted(r[2:] for r in done.collect() if r.doc_id == 1) == [rows[0][2:]]
+    assert done.count() == 2
+    assert step(spark, spark.createDataFrame([], schema), scratch).collect() == []
