@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import documents, stage, with_row_key
+from marketlens.llm.common import documents, free_name, stage, with_row_key
 from marketlens.llm.exact_dedup import exact_duplicates
 from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import pack_documents
@@ -23,7 +23,8 @@ from marketlens.llm.toxicity import score_toxicity, training_labels
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
-    return score_toxicity(docs, training_labels(spark, tables_dir)).where("toxicity < 0.5").drop("toxicity")
+    score = free_name(docs, "toxicity")
+    return score_toxicity(docs, training_labels(spark, tables_dir), score_col=score).where(F.col(score) < 0.5).drop(score)
 
 
 def _keep(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
@@ -46,12 +47,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind; ``n_chars`` follows the new text."""
     keyed, row = with_row_key(docs, "doc_id")
-    spans = personal_data(keyed, id_col=row).where(F.size("spans") > 0).select(row, "spans")
+    name = free_name(keyed, "spans")
+    spans = personal_data(keyed, id_col=row).where(F.size("spans") > 0).select(row, F.col("spans").alias(name))
     found = keyed.join(stage(spans, "spans"), row, "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("spans")))
+    text = F.when(F.col(name).isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col(name)))
     redacted = found.withColumn("text", text)
     if "n_chars" in docs.columns:
-        changed = F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast(docs.schema["n_chars"].dataType))
+        changed = F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(F.char_length("text").cast(docs.schema["n_chars"].dataType))
         redacted = redacted.withColumn("n_chars", changed)
     return redacted.select(*docs.columns)
 
