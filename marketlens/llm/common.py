@@ -1,4 +1,4 @@
-"""Helpers shared by the corpus operators: staging, row keys and ordered offsets."""
+"""Helpers shared by the corpus operators: staging, row keys, joins with few rows and ordered offsets."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ from marketlens.sources.tables import read_table
 
 T = TypeVar("T")
 
+BITMAP_BITS = 1 << 15  # of each bitmap that Spark builds
+MOST_BITS = 1 << 27
 
 _KEPT: dict[object, object] = {}
 
@@ -71,6 +73,29 @@ def with_row_key(df: DataFrame, id_col: str) -> tuple[DataFrame, str]:
     return stage(df.orderBy(id_col).withColumn(name, F.monotonically_increasing_id()), "rows"), name
 
 
+def join_few(df: DataFrame, few: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``df`` joined with ``few`` (``how``: inner or left), whose long column ``key`` is unique and not NULL.
+
+    For a wide ``df`` of which few rows match. Bitmaps of the hashed keys of ``few`` tell most of the
+    others apart before the shuffle, so texts without a match stay where they are. The bitmaps take
+    at most ``MOST_BITS``; the fuller they are, the more rows are shuffled, but the result is the same.
+    """
+    few_keys, bits = few.count(), BITMAP_BITS
+    while bits < min(16 * few_keys, MOST_BITS):
+        bits *= 2
+    part, bitmap = free_name(df, "_part"), free_name(df, "_bitmap")
+    place = F.xxhash64(key).bitwiseAND(F.lit(bits - 1))
+    number, at = F.shiftright(place, 15), place.bitwiseAND(F.lit(BITMAP_BITS - 1))
+    bitmaps = few.select(number.alias(part), at.alias("at")).groupBy(part).agg(F.bitmap_construct_agg("at").alias(bitmap))
+    marked = df.withColumn(part, number).join(F.broadcast(bitmaps), part, "left")
+    byte = F.conv(F.hex(F.substring(bitmap, (F.shiftright(at, 3) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    hit = F.coalesce(F.getbit(byte, at.bitwiseAND(F.lit(7)).cast("int")) == 1, F.lit(False))
+    joined = marked.where(hit).drop(part, bitmap).join(few, key, how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(marked.where(~hit).drop(part, bitmap), allowMissingColumns=True)
+
+
 def with_offsets(df: DataFrame, group: str, order: str, amount: str, name: str) -> DataFrame:
     """Add ``name``: the total of ``amount`` over the rows of the same ``group`` with smaller ``order``.
 

@@ -2,7 +2,8 @@
 
 Documents start in one group. Each pass splits every group by the next stretch of text, each
 longer than the last, and drops groups of one; a group whose texts have ended is a group of
-copies. Texts are compared character by character, so no digest can make two of them equal.
+copies. Texts are compared character by character, so no digest can make two of them equal. Only
+what is left of the texts that go on to the next pass is moved.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from marketlens.llm.common import documents, stage, with_row_key
+from marketlens.llm.common import documents, join_few, stage, with_row_key
 from marketlens.session import ship_package
 
 FIRST_STRETCH = 256
@@ -39,14 +40,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         F.col(row).alias("row"), F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"), *[F.col(c).alias(f"carried_{c}") for c in carry]
     )
     texts = rows.select("row", "id", "text", F.lit(0).cast("long").alias("group"))
-    start, width, copies = 0, FIRST_STRETCH, None
+    width, copies = FIRST_STRETCH, None
     while True:
         digits = texts.select(
             "row",
             "id",
             "group",
-            lower_ascii(F.substring("text", start + 1, width)).alias("digit"),
-            (F.char_length("text") <= start + width).alias("ended"),
+            lower_ascii(F.substring("text", 1, width)).alias("digit"),
+            (F.char_length("text") <= width).alias("ended"),
         )
         # Counted before the join: a common text reaches the shuffle once per task.
         groups = stage(
@@ -61,10 +62,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         going_on = members.where("NOT ended").select("row", F.col("keep_row").alias("group"))
         if going_on.isEmpty():
             break
-        texts = texts.drop("group").join(going_on, "row")
-        if start == 0:
-            texts = stage(texts, "radix-texts")
-        start, width = start + width, min(width * 16, LONGEST_STRETCH)
+        rest = texts.select("row", "id", F.expr(f"substring(text, {width + 1})").alias("text"))
+        texts = stage(join_few(rest, going_on, "row"), "radix-texts")
+        width = min(width * 16, LONGEST_STRETCH)
     return rows.drop("text").join(copies, "row", "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("keep_row").isNull(), F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),

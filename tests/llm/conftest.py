@@ -28,6 +28,34 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     return rows
 
 
+def rows_moved(df) -> int:
+    """How many rows the shuffles of ``df`` write when it runs."""
+    df.collect()
+
+    def written(plan) -> int:
+        kind, total = plan.getClass().getSimpleName(), 0
+        if kind == "AdaptiveSparkPlanExec":
+            return written(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(plan.plan())
+        if kind == "ShuffleExchangeExec":
+            total = plan.metrics().apply("shuffleRecordsWritten").value()
+        children = plan.children()
+        return total + sum(written(children.apply(i)) for i in range(children.size()))
+
+    return written(df._jdf.queryExecution().executedPlan())
+
+
+@pytest.fixture()
+def no_broadcasts(spark):
+    """Joins are planned as for large tables."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     """Rows with unique ids."""

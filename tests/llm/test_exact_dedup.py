@@ -8,6 +8,7 @@ from collections import defaultdict
 import pytest
 
 from marketlens.llm import exact_dedup
+from tests.llm.conftest import rows_moved
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -36,6 +37,22 @@ def test_texts_that_differ_late(spark):
     assert result(docs) == brute_force(enumerate(texts))
 
 
+def test_moves_only_texts_that_share_their_first_stretch(spark, no_broadcasts, monkeypatch):
+    """Made-up texts longer than the first stretch, of which two are equal."""
+    moved, stage = [], exact_dedup.stage
+
+    def watched(df, name):
+        if name == "radix-texts":
+            moved.append(rows_moved(df))
+        return stage(df, name)
+
+    monkeypatch.setattr(exact_dedup, "stage", watched)
+    texts = [f"{i} " * 200 for i in range(3000)] + ["7 " * 200]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert result(docs) == brute_force(enumerate(texts))
+    assert moved and max(moved) < 300
+
+
 def test_repeated_ids_keep_one_row(repeated_docs):
     rows = exact_dedup.exact_duplicates(repeated_docs).collect()
     assert len(rows) == repeated_docs.count()
