@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import documents, free_name, stage, with_row_key
+from marketlens.llm.common import documents, free_name, join_few, stage, with_row_key
 from marketlens.llm.exact_dedup import exact_duplicates
 from marketlens.llm.near_dedup import near_duplicates
 from marketlens.llm.packing import pack_documents
@@ -30,8 +30,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def _keep(docs: DataFrame, find: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``docs`` without the rows that ``find`` does not keep."""
     keyed, row = with_row_key(docs, "doc_id")
-    dropped = stage(find(keyed, row).where("NOT kept").select(row), "dropped")
-    return keyed.join(dropped, row, "left_anti").select(*docs.columns)
+    name = free_name(keyed, "dropped")
+    dropped = stage(find(keyed, row).where("NOT kept").select(row, F.lit(True).alias(name)), "dropped")
+    return join_few(keyed, dropped, row, "left").where(F.col(name).isNull()).select(*docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
     keyed, row = with_row_key(docs, "doc_id")
     name = free_name(keyed, "spans")
     spans = personal_data(keyed, id_col=row).where(F.size("spans") > 0).select(row, F.col("spans").alias(name))
-    found = keyed.join(stage(spans, "spans"), row, "left")
+    found = join_few(keyed, stage(spans, "spans"), row, "left")
     text = F.when(F.col(name).isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col(name)))
     redacted = found.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.llm.common import documents, stage, with_row_key
+from marketlens.llm.common import documents, join_few, stage, with_row_key
 from marketlens.llm.graph import components
 from marketlens.session import ship_package
 
@@ -136,7 +136,7 @@ def _confirm(pairs: DataFrame, rows: DataFrame, words: int, percent: int) -> Dat
     """The pairs (a, b) whose full shingle sets are similar enough."""
     pairs = stage(pairs.distinct(), "candidates")
     ids = stage(pairs.select("a").union(pairs.select("b")).distinct().toDF("row"), "candidate-ids")
-    texts = stage(rows.join(ids, "row", "left_semi"), "candidate-texts")
+    texts = stage(join_few(rows, ids, "row"), "candidate-texts")
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return stage(both.mapInPandas(lambda x: _confirmed(x, words, percent), "a long, b long"), "links")
 

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from marketlens.llm.tokens import read_definition
+from tests.llm.conftest import rows_moved
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -46,3 +47,11 @@ def test_stages_take_empty_tables_and_keep_columns_named_as_their_own(spark, scr
     assert sorted(r[2:] for r in done.collect() if r.doc_id == 1) == [rows[0][2:]]
     assert done.count() == 2
     assert step(spark, spark.createDataFrame([], schema), scratch).collect() == []
+
+
+@pytest.mark.parametrize("step", [corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.redact_personal_data])
+def test_stages_leave_unchanged_documents_where_they_are(spark, scratch, no_broadcasts, step):
+    """Made-up texts, of which two are equal and hold an address."""
+    texts = [f"a{i} b{i} c{i} d{i} e{i} f{i}" for i in range(2000)] + ["write to a@b.cd for more of this"] * 2
+    documents(spark, list(enumerate(texts))).write.parquet(f"{scratch}/documents.parquet")
+    assert rows_moved(step(spark, corpus_pipeline.documents(spark, scratch), scratch)) < 200
