@@ -23,12 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, with_offsets, with_row_key
-from marketlens.session import ship_package
+from marketlens.session import ship_package, small_batches
 
 # How the vocabulary's authors split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_DOCS = 4096
 WORDS_AT_ONCE = 1_000_000
+CHUNK_BYTES = 1 << 16
+LEVEL = 6  # of compression
+BYTES_AT_ONCE = 1 << 22
 
 _OTHER_SPACE = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _CUT = re.compile(r"(?<=\S)(?= \S)")
@@ -52,14 +55,17 @@ def words_of(text: str) -> list[str]:
 
 
 def _pack(words: Iterable[bytes]) -> bytes:
+    """The words compressed together, after their number and the first, second, ... bytes of all lengths."""
     words = list(words)
-    return zstandard.compress(struct.pack("<I", len(words)) + np.fromiter(map(len, words), "<u4", len(words)).tobytes() + b"".join(words))
+    lengths = np.fromiter(map(len, words), "<u4", len(words)).view(np.uint8).reshape(-1, 4).T.tobytes()
+    return zstandard.compress(struct.pack("<I", len(words)) + lengths + b"".join(words), LEVEL)
 
 
 def _unpack(payload: bytes) -> list[bytes]:
     data = zstandard.decompress(payload)
     n = struct.unpack_from("<I", data)[0]
-    ends = (4 + 4 * n + np.cumsum(np.frombuffer(data, "<u4", n, 4), dtype=np.int64)).tolist()
+    lengths = np.frombuffer(data, np.uint8, 4 * n, 4).reshape(4, n).T.copy().view("<u4").ravel()
+    ends = (4 + 4 * n + np.cumsum(lengths, dtype=np.int64)).tolist()
     return [data[a:b] for a, b in zip([4 + 4 * n, *ends], ends)]
 
 
@@ -112,42 +118,54 @@ def _replies(batches: Iterable[pd.DataFrame], ranks: dict[bytes, int]) -> Iterat
                 if word not in known:
                     known[word] = np.array(encoding.encode_ordinary(word.decode()), "<u4").tobytes()
             out.append(_pack([*words, *[known[w] for w in words]]))
-            if len(known) > 4 * WORDS_AT_ONCE:
+            if len(known) > WORDS_AT_ONCE:
                 known.clear()
-        yield pd.DataFrame({"block": batch["block"], "row": None, "id": None, "payload": out})
+        yield pd.DataFrame({"block": batch["block"], "texts": False, "payload": out})
 
 
 def _reassemble(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Ids of each text, from rows in the order of blocks, each led by its words."""
-    at, ids = None, {}
+    at, ids, out, size = None, {}, [], 0
     for batch in batches:
-        out = []
-        for block, row, key, payload in zip(batch["block"], batch["row"], batch["id"], batch["payload"]):
+        for block, texts, payload in zip(batch["block"], batch["texts"], batch["payload"]):
             if block != at:
                 at, ids = block, {}
-            if pd.isna(row):
-                both = _unpack(payload)
-                half = len(both) // 2
-                ids.update(zip([w.decode() for w in both[:half]], both[half:]))
-            else:
-                out.append((key, b"".join(map(ids.__getitem__, words_of(zstandard.decompress(payload).decode())))))
-        yield pd.DataFrame(out, columns=["id", "ids"])
+            both = _unpack(payload)
+            half = len(both) // 2
+            if not texts:
+                ids.update(zip(map(bytes.decode, both[:half]), both[half:]))
+                continue
+            for key, text in zip(both[:half], both[half:]):
+                out.append((key.decode() or None, b"".join(map(ids.__getitem__, words_of(text.decode())))))
+                size += len(out[-1][1])
+                if size > BYTES_AT_ONCE:
+                    yield pd.DataFrame(out, columns=["id", "ids"])
+                    out, size = [], 0
+    yield pd.DataFrame(out, columns=["id", "ids"])
 
 
 def _compressed(batches: Iterable[pd.DataFrame], starts: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Texts of the same block with their ids, some ``CHUNK_BYTES`` in a row, as they compress better together."""
     for batch in batches:
-        payload = [zstandard.compress(text.encode()) for text in batch["text"]]
-        yield pd.DataFrame({"block": _blocks(batch["row"], starts), "row": batch["row"], "id": batch["id"], "payload": payload})
-
-
-def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: id and ``ids``, its tokens as little-endian unsigned 32-bit integers.
-
-    No string stands for a special token. A NULL text counts as empty, and an empty text has no
-    ids. ``ranks`` is the vocabulary, whose size does not depend on the data.
-    """
+        out, at, keys, texts, size = [], None, [], [], 0
+        for block, key, text in zip(_blocks(batch["row"], starts).tolist(), batch["id"], batch["text"]):
+            if keys and (block != at or size > CHUNK_BYTES):
+                out.append((at, True, _pack([*keys, *texts])))
+                keys, texts, size = [], [], 0
+            at = block
+            keys.append((key or "").encode())
+            texts.append(text.encode())
+            size += len(texts[-1])
+        if keys:
+            out.append((at, True, _pack([*keys, *texts])))
+        yield pd.DataFrame(out, columns=["block", "texts", "payload"])
+
+
+def _by_block(docs: DataFrame, ranks: dict[bytes, int], id_col: str, text_col: str) -> DataFrame:
+    """The texts of each block after the ids of all its words, as ``_reassemble`` takes them."""
     spark = docs.sparkSession
     ship_package(spark)
+    small_batches(spark)
     docs, row = with_row_key(docs, id_col)
     rows = docs.select(
         F.col(row).alias("row"),
@@ -158,30 +176,49 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
     vocabulary = spark.sparkContext.broadcast(ranks)
     starts = spark.sparkContext.broadcast(_block_starts(docs, row))
-    schema = "block long, row long, id string, payload binary"
+    schema = "block long, texts boolean, payload binary"
     asked = rows.select("row", "text").mapInPandas(lambda x: _requests(x, starts.value, owners), "owner long, block long, payload binary")
     replies = asked.repartition(owners, "owner").mapInPandas(lambda x: _replies(x, vocabulary.value), schema)
     texts = rows.mapInPandas(lambda x: _compressed(x, starts.value), schema)
-    blocks = replies.unionByName(texts).repartition("block").sortWithinPartitions("block", F.asc_nulls_first("row"))
-    return blocks.mapInPandas(_reassemble, "id string, ids binary").select(F.col("id").cast("long").alias(id_col), "ids")
+    return replies.unionByName(texts).repartition("block").sortWithinPartitions("block", "texts")
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per document: id and ``ids``, its tokens as little-endian unsigned 32-bit integers.
+
+    No string stands for a special token. A NULL text counts as empty, and an empty text has no
+    ids. ``ranks`` is the vocabulary, whose size does not depend on the data.
+    """
+    encoded = _by_block(docs, ranks, id_col, text_col).mapInPandas(_reassemble, "id string, ids binary")
+    return encoded.select(F.col("id").cast("long").alias(id_col), "ids")
+
+
+def _decoded(ids: pd.Series, tokens: dict[int, bytes]) -> pd.Series:
+    return ids.map(lambda x: b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())))
 
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Add ``bytes``: the bytes of the tokens in ``ids``, looked up in the vocabulary and joined."""
     tokens = encoded.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
+    return encoded.withColumn("bytes", F.pandas_udf(lambda ids: _decoded(ids, tokens.value), "binary")("ids"))
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``decode(encode(docs))``, with both in one Python worker for each task instead of two."""
+    tokens = docs.sparkSession.sparkContext.broadcast({rank: token for token, rank in ranks.items()})
 
-    @F.pandas_udf("binary")
-    def joined(ids: pd.Series) -> pd.Series:
-        table = tokens.value
-        return ids.map(lambda x: b"".join(map(table.__getitem__, np.frombuffer(x, "<u4").tolist())))
+    def both(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in _reassemble(batches):
+            yield part.assign(bytes=_decoded(part["ids"], tokens.value))
 
-    return encoded.withColumn("bytes", joined("ids"))
+    rows = _by_block(docs, ranks, id_col, text_col).mapInPandas(both, "id string, ids binary, bytes binary")
+    return rows.select(F.col("id").cast("long").alias(id_col), "ids", "bytes")
 
 
 def round_trip_documents(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts and digests of all documents, encoded and decoded again."""
     ranks = read_ranks(spark, vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return decode(encode(documents(spark, tables_dir), ranks), ranks).select(
+    return round_trip(documents(spark, tables_dir), ranks).select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

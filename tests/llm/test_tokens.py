@@ -47,6 +47,24 @@ def test_byte_bpe_round_trip(request, docs, ranks):
     assert sorted((str(r.doc_id), ids_of(r.ids), bytes(r.bytes)) for r in rows) == sorted(want)
 
 
+@pytest.mark.parametrize("limit", [0, 50, 1 << 20])
+def test_byte_bpe_round_trip_in_parts_of_any_size(repeated_docs, ranks, monkeypatch, limit):
+    monkeypatch.setattr(bpe, "CHUNK_BYTES", limit)
+    monkeypatch.setattr(bpe, "BYTES_AT_ONCE", limit)
+    want = bpe.decode(bpe.encode(repeated_docs, ranks), ranks)
+    rows = bpe.round_trip(repeated_docs, ranks).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, want.collect()))
+    assert sorted(bytes(r.bytes).decode() for r in rows) == sorted(r.text or "" for r in repeated_docs.collect())
+
+
+@pytest.mark.parametrize("operator", [lambda docs, d, r: bpe.encode(docs, r), lambda docs, d, r: packing.pack_documents(docs, d)])
+def test_python_gets_texts_in_small_batches(spark, definition, ranks, operator):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    operator(make_docs(spark, [(1, "a text")]), definition, ranks)
+    sizes = spark.range(0, 3000, 1, 1).mapInPandas(lambda x: (b.head(1).assign(id=len(b)) for b in x), "id long").collect()
+    assert max(r.id for r in sizes) <= 1024
+
+
 def test_byte_bpe_blocks_hold_equally_many_documents_whatever_their_ids(spark, ranks, monkeypatch):
     monkeypatch.setattr(bpe, "BLOCK_DOCS", 10)
     ids = [-(2**63), *range(48), 10**15, 2**63 - 1]
