@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents, join_few, stage, with_row_key
 from marketlens.llm.graph import components
-from marketlens.session import ship_package
+from marketlens.session import ship_package, small_batches
 
 TREES = 12
 DEPTH = 3
@@ -220,6 +220,7 @@ def near_duplicates(
     nothing. Of rows that repeat an id, one can be kept.
     """
     ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
     docs, row = with_row_key(docs, id_col)
     rows = docs.select(F.col(row).alias("row"), F.col(text_col).alias("text"))
     schema = "row long, size long, same binary, bits array<long>, parity array<long>, paths array<long>"

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.common import documents
 from marketlens.llm.tokens import read_definition, word_tokenizer
-from marketlens.session import ship_package
+from marketlens.session import ship_package, small_batches
 
 LONGEST = 4096
 SHORTEST = 512
@@ -128,6 +128,7 @@ def pack_documents(docs: DataFrame, definition: str, end: int = 2, id_col: str =
     repeat an id are documents of their own.
     """
     ship_package(docs.sparkSession)
+    small_batches(docs.sparkSession)
     schema = "id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, step long"
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(lambda x: _packed(x, definition, end), schema).withColumnRenamed("id", id_col)
