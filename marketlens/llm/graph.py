@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import stage
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node of ``edges`` (u, v) either has one smaller neighbour or only larger ones."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("up")).unionByName(edges.select(F.col("v").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("low")).where("up > 1 OR (up = 1 AND low = 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for each node of ``links`` (a, b): the smallest node reachable.
 
@@ -15,8 +21,7 @@ def components(links: DataFrame) -> DataFrame:
     neighbour, until only stars are left; few passes suffice even for long chains.
     """
     edges = stage(links.where("a != b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "edges")
-    seen = None
-    while True:
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         smallest = stage(both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m")), "smallest")
         large = both.where("v > u").join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
@@ -24,10 +29,6 @@ def components(links: DataFrame) -> DataFrame:
         smallest = stage(large.groupBy("u").agg(F.min("v").alias("m")), "smallest")
         small = large.join(smallest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = stage(small.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct(), "edges")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     )

@@ -169,7 +169,7 @@ def _links(rows: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
     # differs in more than ``most`` of them once in 30,000 times.
     differ = (1 - percent / 100) * 15 / 16
     most = math.floor(TOKENS * differ + 4 * math.sqrt(TOKENS * differ * (1 - differ))) + 1
-    leaders, links, found = 1, None, None
+    leaders, found = 1, None
     while True:
         state = nodes.withColumn("component", F.col("row"))
         if found is not None:
@@ -202,8 +202,8 @@ def _links(rows: DataFrame, sketches: DataFrame, words: int, percent: int) -> Da
         )
         new = _confirm(pairs.select(F.least("row", "leader_row").alias("a"), F.greatest("row", "leader_row").alias("b")), rows, words, percent)
         if not new.isEmpty():
-            links = new if links is None else links.unionByName(new)
-            found = stage(components(links), "components")
+            # The components so far stand for all earlier links.
+            found = stage(components(new if found is None else found.toDF("a", "b").unionByName(new)), "components")
         if leaders > 1 and state.where(outside).groupBy("node").count().where(F.col("count") > leaders).isEmpty():
             return found
         leaders = SMALL_NODE if leaders == 1 else leaders * 8

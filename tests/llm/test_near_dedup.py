@@ -8,7 +8,8 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marketlens.llm import near_dedup
+from marketlens.llm import graph, near_dedup
+from marketlens.llm.common import stage
 from marketlens.llm.graph import components
 from tests.llm.conftest import make_docs
 
@@ -90,3 +91,11 @@ def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 30)] + [(7, 7), (29, 5)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {i: 100 for i in range(100, 161)} | {i: 5 for i in range(5, 30)}
+
+
+def test_components_of_stars_need_no_pass(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "stage", lambda df, name: written.append(name) or stage(df, name))
+    found = components(spark.createDataFrame([(1, 5), (7, 1), (2, 3), (4, 4)], "a long, b long"))
+    assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 2), (3, 2), (5, 1), (7, 1)]
+    assert written == ["edges"]
